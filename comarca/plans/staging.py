@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.functions.codes import code_text, doc_type, norm_code_or_empty
+from comarca.functions.codes import doc_type, norm_code, norm_code_or_empty
 from comarca.functions.text import MOJIBAKE_PAIRS, MOJIBAKE_REMOVED, repair_mojibake
 from comarca.operators.merge import apply_policy, side_values
 from comarca.operators.shape import width_report
@@ -147,7 +147,7 @@ def route_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.col("last.cost").alias("cost"), F.col("first.line_id").alias("first_line_id"),
         )
     )
-    unrouted = clean.where(~routable | F.col("destination").isNull() | F.col("sale_date").isNull())
+    unrouted = clean.where(~routable)
     return routed, unrouted
 
 
@@ -519,3 +519,26 @@ def validate_resends(lines: DataFrame, tolerance: float = 100.0) -> DataFrame:
 def sales_load_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per re-export file: staging against published totals and the go/no-go decision."""
     return validate_resends(_lines(spark, base_dir))
+
+
+# ---------------------------------------------------------------- sketches
+
+def distinct_customers_sketch(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct buying customers per product and month (HyperLogLog++, relative error ``rsd``).
+
+    The sketch merges map-side, so the shuffle carries one small register
+    array per (product, month) and task instead of the customer codes.
+    """
+    inv = lines.where(doc_type("doc_type") == "0").where(F.col("sale_date").isNotNull())
+    return inv.groupBy(
+        norm_code("product_code").alias("product_code"),
+        F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
+    ).agg(
+        F.approx_count_distinct(norm_code("customer_code"), rsd).cast("double").alias("customers_approx"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
+def approx_distinct_customers_by_product_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per product and month for dashboards."""
+    return distinct_customers_sketch(_lines(spark, base_dir))
