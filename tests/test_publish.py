@@ -88,7 +88,7 @@ def test_accounting_rows_balance(spark, sf_small):
     from pyspark.sql import functions as F
 
     mov = reports.accounting_interface_export(spark, sf_small)
-    per_doc = mov.groupBy("invoice_no", "doc_type").agg(
+    per_doc = mov.groupBy("invoice_no", "doc_type", "customer_code").agg(
         F.sum(F.col("debit").cast("decimal(20,2)")).alias("d"), F.sum(F.col("credit").cast("decimal(20,2)")).alias("c"),
         F.count(F.lit(1)).alias("n"))
     assert per_doc.where("d <> c OR n <> 3").count() == 0
