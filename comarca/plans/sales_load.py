@@ -112,21 +112,35 @@ def _classify(state: Column, x: Column) -> Column:
     )
 
 
-def replay(groups: DataFrame, files: DataFrame) -> DataFrame:
+PAYLOAD = ["sale_date", *MEASURES, *[a for a in ATTRIBUTES if a != "sale_date"]]
+# Load instant given to rows already stored when a replay resumes from a table: before any file.
+STORED_INSTANT = "0001-01-01 00:00:00"
+
+
+def replay(groups: DataFrame, files: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Fold every key's file groups in load order.
 
     Returns one row per key with ``state`` (the final stored row) and
     ``actions`` (array of (source_file, action) for each of the key's groups).
+    ``stored`` (rows of a staging table) seeds the fold: its rows sort before
+    every file, so resuming from a stored table equals replaying from scratch.
+    Seeded keys report no action for the stored row itself.
     """
-    payload = ["sale_date", *MEASURES, *[a for a in ATTRIBUTES if a != "sale_date"]]
     entries = (
         groups.where("kept")
         .join(files.select("source_file", "file_loaded_at"), "source_file")
-        .select(*KEY, F.struct(
-            "file_loaded_at", "source_file", *payload,
-        ).alias("g"))
+        .select(*KEY, F.struct("file_loaded_at", "source_file", *PAYLOAD).alias("g"), F.lit(False).alias("seed"))
     )
-    per_key = entries.groupBy(*KEY).agg(F.array_sort(F.collect_list("g")).alias("gs"))
+    if stored is not None:
+        seeds = stored.select(
+            *KEY,
+            F.struct(F.lit(STORED_INSTANT).cast("timestamp_ntz").alias("file_loaded_at"), "source_file",
+                     *[F.col(c).cast(entries.schema["g"].dataType[c].dataType).alias(c) for c in PAYLOAD]).alias("g"),
+            F.lit(True).alias("seed"),
+        )
+        entries = entries.unionByName(seeds)
+    per_key = entries.groupBy(*KEY).agg(
+        F.array_sort(F.collect_list("g")).alias("gs"), F.max("seed").alias("seeded"))
 
     def step(acc: Column, x: Column) -> Column:
         action = _classify(acc["state"], x)
@@ -137,9 +151,10 @@ def replay(groups: DataFrame, files: DataFrame) -> DataFrame:
         )
 
     first = F.col("gs")[0]
+    first_action = F.array(F.struct(first["source_file"].alias("source_file"), F.lit("new").alias("action")))
     start = F.struct(
         first.alias("state"),
-        F.array(F.struct(first["source_file"].alias("source_file"), F.lit("new").alias("action"))).alias("actions"),
+        F.when(F.col("seeded"), F.slice(first_action, 1, 0)).otherwise(first_action).alias("actions"),
     )
     folded = F.aggregate(F.slice("gs", 2, F.greatest(F.size("gs") - 1, F.lit(0))), start, step)
     return per_key.select(*KEY, folded["state"].alias("state"), folded["actions"].alias("actions"))
