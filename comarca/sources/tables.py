@@ -97,16 +97,37 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the business; the others are small dimensions.
+GROWING = {"invoice_lines", "stock_moves", "product_reports", "presale_orders", "customer_master", "route_plan"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file is split by row group, so one large file written as a
+    single row group scans in one task and every per-row expression before
+    the first shuffle runs on one core. Below the default parallelism the
+    rows are redistributed round-robin; a large input (many splits) is left
+    as it is, so this costs nothing at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` stored as Parquet below ``base_dir``.
 
-    Known tables are read with their declared schema (columns by name).
+    Known tables are read with their declared schema (columns by name);
+    growing tables are spread over the cores when they arrive in too few splits.
     """
     path = table_path(base_dir, name)
     if name in OPEN_LAYOUT or name not in SCHEMAS:
-        return spark.read.parquet(path)
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(path)
+        df = spark.read.parquet(path)
+    else:
+        df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread(df) if name in GROWING else df
 
 
 class Tables:
