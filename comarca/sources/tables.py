@@ -97,22 +97,31 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow with the business; the others are small dimensions.
-GROWING = {"invoice_lines", "stock_moves", "product_reports", "presale_orders", "customer_master", "route_plan"}
+# Tables that grow with the business, with a high-cardinality column to spread them by;
+# the other tables are small dimensions.
+GROWING = {
+    "invoice_lines": ["line_id"],
+    "stock_moves": ["posted_at"],
+    "product_reports": ["source_file", "row_no"],
+    "presale_orders": ["order_id"],
+    "customer_master": ["sheet_row"],
+    "route_plan": ["sheet_row"],
+}
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: list[str]) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     A Parquet file is split by row group, so one large file written as a
     single row group scans in one task and every per-row expression before
     the first shuffle runs on one core. Below the default parallelism the
-    rows are redistributed round-robin; a large input (many splits) is left
-    as it is, so this costs nothing at scale.
+    rows are hash-partitioned on a high-cardinality column (deterministic on
+    task retry, no sort, filters and column pruning still reach the scan); a
+    large input (many splits) is left as it is, so this costs nothing at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, *by)
     return df
 
 
@@ -127,7 +136,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
         df = spark.read.parquet(path)
     else:
         df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread(df) if name in GROWING else df
+    return spread(df, GROWING[name]) if name in GROWING else df
 
 
 class Tables:
