@@ -308,3 +308,8 @@ def catalog_lists(seller_master: DataFrame, product_master: DataFrame, limit: in
 def catalog_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filter pick lists for the report screens, 300 entries each."""
     return catalog_lists(read_table(spark, base_dir, "seller_master"), read_table(spark, base_dir, "product_master"))
+
+
+def quota_discarded_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten seller codes of the quota sheet missing from the commercial structure."""
+    return discarded_quota_sellers(read_table(spark, base_dir, "quota_sheet"), read_table(spark, base_dir, "seller_master"))

@@ -542,3 +542,21 @@ def distinct_customers_sketch(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_distinct_customers_by_product_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct buying customers per product and month for dashboards."""
     return distinct_customers_sketch(_lines(spark, base_dir))
+
+
+# ------------------------------------------------------------- load reports
+
+def supplier_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per supplier file: groups inserted and groups ignored by the insert-ignore load."""
+    return insert_ignore_counts(_lines(spark, base_dir))
+
+
+def staging_duplicate_decisions(spark: SparkSession, base_dir: str, max_share: float = 1.0) -> DataFrame:
+    """Per file: rows, duplicated keys, share (%) and whether the automatic merge runs."""
+    return duplicate_merge_decisions(_lines(spark, base_dir), max_share)
+
+
+def unrouted_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging lines the year/type routing leaves out (other or missing type, no sale date)."""
+    return route_lines(_lines(spark, base_dir))[1].select(
+        "line_id", "source_file", "sale_date", "doc_type", "invoice_no", "net_value")
