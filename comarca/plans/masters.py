@@ -225,32 +225,35 @@ def discarded_quota_sellers(quota_sheet: DataFrame, seller_master: DataFrame, li
 
 # ------------------------------------------------------------- key quality
 
-def key_quality(df: DataFrame, key: list[str], sheet: str, order: str = "sheet_row", examples: int = 10) -> DataFrame:
+def key_quality(df: DataFrame, key: list[str], sheet: str, examples: int = 10) -> DataFrame:
     """(sheet, total_rows, null_key_rows, duplicate_key_rows, examples) for one sheet.
 
     duplicate_key_rows counts rows with a complete key that are not the first
     of their key. Examples are the smallest repeated keys (parts joined by
-    ``|``, keys by ``,``), picked with a distributed top-k.
+    ``|``, keys by ``,``), picked with a distributed top-k. Both figures come
+    from one aggregation per key; the one-row results are combined by a union
+    and a final aggregate, not a join.
     """
     complete = F.lit(True)
     for k in key:
         complete = complete & F.col(k).isNotNull()
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).withColumn("complete", complete)
+    stats = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum(F.when(~F.col("complete"), F.col("n"))), F.lit(0)).alias("null_key_rows"),
+        F.coalesce(F.sum(F.when(F.col("complete"), F.col("n") - 1)), F.lit(0)).alias("duplicate_key_rows"),
+    ).withColumn("k", F.lit(None).cast("string"))
     key_text = F.concat_ws("|", *[F.col(k) for k in key])
-    counted = df.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(~complete).alias("null_key_rows"),
-    )
-    per_key = df.where(complete).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    dups = per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_key_rows"))
-    top = (
-        per_key.where("n > 1").select(key_text.alias("k")).orderBy("k").limit(examples)
-        .agg(F.coalesce(F.array_join(F.array_sort(F.collect_list("k")), ","), F.lit("")).alias("examples"))
-    )
-    return counted.crossJoin(dups).crossJoin(top).select(
-        F.lit(sheet).alias("sheet"),
-        F.col("total_rows").cast("bigint"), F.col("null_key_rows").cast("bigint"),
-        F.col("duplicate_key_rows").cast("bigint"), "examples",
-    )
+    top = per_key.where(F.col("complete") & (F.col("n") > 1)).select(key_text.alias("k")).orderBy("k").limit(examples)
+    nothing = F.lit(None).cast("bigint")
+    both = stats.unionByName(top.select(nothing.alias("total_rows"), nothing.alias("null_key_rows"),
+                                        nothing.alias("duplicate_key_rows"), "k"))
+    return both.agg(
+        F.max("total_rows").cast("bigint").alias("total_rows"),
+        F.max("null_key_rows").cast("bigint").alias("null_key_rows"),
+        F.max("duplicate_key_rows").cast("bigint").alias("duplicate_key_rows"),
+        F.coalesce(F.array_join(F.array_sort(F.collect_list("k")), ","), F.lit("")).alias("examples"),
+    ).select(F.lit(sheet).alias("sheet"), "total_rows", "null_key_rows", "duplicate_key_rows", "examples")
 
 
 def pk_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,10 +82,9 @@ def preview_page(extract: DataFrame, search: str, start: int, size: int) -> Data
     matches = extract.where(search_filter(extract, search))
     total = matches.agg(F.count(F.lit(1)).alias("total"))
     page = matches.orderBy(*PREVIEW_ORDER).offset(start).limit(size)
-    from pyspark.sql import Window
-
     numbered = page.withColumn("rn", (F.row_number().over(Window.orderBy(*PREVIEW_ORDER)) + start).cast("bigint"))
-    return numbered.crossJoin(total).select(
+    one = F.lit(1).alias("_one")
+    return numbered.select("*", one).join(total.select("*", one), "_one").select(
         "rn", *PREVIEW_COLUMNS, "total",
         F.lit(start // size + 1).cast("int").alias("page"),
         F.ceil(F.col("total") / size).cast("int").alias("pages"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from comarca.functions.codes import doc_type, norm_code, norm_code_or_empty
 from comarca.functions.text import MOJIBAKE_PAIRS, MOJIBAKE_REMOVED, repair_mojibake
 from comarca.operators.merge import apply_policy, side_values
+from comarca.operators.ordering import number_within_groups
 from comarca.operators.shape import width_report
 from comarca.plans.sales_load import file_order, first_by_line
 from comarca.sources.tables import read_table
@@ -344,11 +345,16 @@ def staging_duplicate_merge(spark: SparkSession, base_dir: str, max_share: float
 
 
 def line_numbers(lines: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
+    """Line number per document (invoice, type), by product, quantity and line id.
 
-    w = Window.partitionBy("invoice_no", "doc_type").orderBy(
-        F.col("product_code").asc_nulls_first(), F.col("quantity").asc_nulls_first(), F.col("line_id").asc_nulls_first())
-    return lines.select("line_id", "invoice_no", "doc_type", F.row_number().over(w).cast("int").alias("line_number"))
+    Numbered with a range partitioning, so a document with very many lines is
+    spread over several tasks instead of sorted in one.
+    """
+    order = ["product_code", "quantity", "line_id"]
+    numbered = number_within_groups(
+        lines.select("line_id", "invoice_no", "doc_type", "product_code", "quantity"),
+        ["invoice_no", "doc_type"], order, "line_number")
+    return numbered.select("line_id", "invoice_no", "doc_type", "line_number")
 
 
 def line_numbering(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ sources, periods from file names, and the ERP line append load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.functions.codes import norm_code_strict
 from comarca.functions.dates import period_from_name
 from comarca.functions.text import apply_replacements, clean_name, collect_char_fixes, excel_safe
+from comarca.operators.ordering import number_within_groups
 from comarca.plans.sales_load import file_order
 from comarca.sources.tables import read_table
 
@@ -79,19 +80,21 @@ ERP_COLUMNS = ["invoice_no", "doc_type", "line_no", "product_code", "customer_co
 
 
 def erp_lines(lines: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Cleaned, numbered lines of every file (before the append decision)."""
-    doc = Window.partitionBy("source_file", "invoice_no", "doc_type").orderBy(
-        F.col("product_code").asc_nulls_first(), F.col("quantity").asc_nulls_first(), F.col("line_id").asc_nulls_first())
-    return (
-        lines.where(F.col("invoice_no").isNotNull() & F.col("doc_type").isNotNull())
-        .withColumns({
-            "customer_name": clean_name(apply_replacements("customer_name", pairs)),
-            "product_desc": clean_name(apply_replacements("product_desc", pairs)),
-            "quantity": F.bround("quantity", 2),
-            "net_value": F.bround("net_value", 2).cast("decimal(18,2)"),
-            "line_no": F.row_number().over(doc).cast("int"),
-        })
-    )
+    """Cleaned, numbered lines of every file (before the append decision).
+
+    Lines are numbered per (file, invoice, type) by product, quantity and
+    line id with a range partitioning, so a large document is not sorted in
+    a single task.
+    """
+    kept = lines.drop("line_no").where(F.col("invoice_no").isNotNull() & F.col("doc_type").isNotNull())
+    order = ["product_code", "quantity", "line_id"]
+    numbered = number_within_groups(kept, ["source_file", "invoice_no", "doc_type"], order, "line_no")
+    return numbered.withColumns({
+        "customer_name": clean_name(apply_replacements("customer_name", pairs)),
+        "product_desc": clean_name(apply_replacements("product_desc", pairs)),
+        "quantity": F.bround("quantity", 2),
+        "net_value": F.bround("net_value", 2).cast("decimal(18,2)"),
+    })
 
 
 def append_lines(lines: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
