@@ -64,13 +64,14 @@ def clean_sales_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_order(lines: DataFrame) -> DataFrame:
-    """One row per source file with its load instant (first loaded_at) and 1-based load order.
+    """One row per source file: load instant (first loaded_at), lines, 1-based load order.
 
     The window runs over the file list, one row per file, not over lines.
     """
     from pyspark.sql import Window
 
-    files = lines.groupBy("source_file").agg(F.min("loaded_at").alias("file_loaded_at"))
+    files = lines.groupBy("source_file").agg(
+        F.min("loaded_at").alias("file_loaded_at"), F.count(F.lit(1)).alias("rows_read"))
     return files.withColumn(
         "load_order",
         F.row_number().over(Window.orderBy("file_loaded_at", "source_file")).cast("int"),
@@ -113,6 +114,12 @@ def _classify(state: Column, x: Column) -> Column:
 
 
 PAYLOAD = ["sale_date", *MEASURES, *[a for a in ATTRIBUTES if a != "sale_date"]]
+
+
+def _action(x: Column, action: Column) -> Column:
+    """What the fold records for one group: its file, its classification, its date and line count."""
+    return F.struct(x["source_file"].alias("source_file"), action.alias("action"),
+                    x["sale_date"].alias("sale_date"), x["rows"].alias("rows"))
 # Load instant given to rows already stored when a replay resumes from a table: before any file.
 STORED_INSTANT = "0001-01-01 00:00:00"
 
@@ -129,13 +136,14 @@ def replay(groups: DataFrame, files: DataFrame, stored: DataFrame | None = None)
     entries = (
         groups.where("kept")
         .join(files.select("source_file", "file_loaded_at"), "source_file")
-        .select(*KEY, F.struct("file_loaded_at", "source_file", *PAYLOAD).alias("g"), F.lit(False).alias("seed"))
+        .select(*KEY, F.struct("file_loaded_at", "source_file", *PAYLOAD, "rows").alias("g"), F.lit(False).alias("seed"))
     )
     if stored is not None:
         seeds = stored.select(
             *KEY,
             F.struct(F.lit(STORED_INSTANT).cast("timestamp_ntz").alias("file_loaded_at"), "source_file",
-                     *[F.col(c).cast(entries.schema["g"].dataType[c].dataType).alias(c) for c in PAYLOAD]).alias("g"),
+                     *[F.col(c).cast(entries.schema["g"].dataType[c].dataType).alias(c) for c in PAYLOAD],
+                     F.lit(0).cast("long").alias("rows")).alias("g"),
             F.lit(True).alias("seed"),
         )
         entries = entries.unionByName(seeds)
@@ -146,12 +154,11 @@ def replay(groups: DataFrame, files: DataFrame, stored: DataFrame | None = None)
         action = _classify(acc["state"], x)
         return F.struct(
             F.when(action == "updated", x).otherwise(acc["state"]).alias("state"),
-            F.concat(acc["actions"], F.array(F.struct(
-                x["source_file"].alias("source_file"), action.alias("action")))).alias("actions"),
+            F.concat(acc["actions"], F.array(_action(x, action))).alias("actions"),
         )
 
     first = F.col("gs")[0]
-    first_action = F.array(F.struct(first["source_file"].alias("source_file"), F.lit("new").alias("action")))
+    first_action = F.array(_action(first, F.lit("new")))
     start = F.struct(
         first.alias("state"),
         F.when(F.col("seeded"), F.slice(first_action, 1, 0)).otherwise(first_action).alias("actions"),
@@ -183,35 +190,35 @@ def sales_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_summary(invoice_lines: DataFrame) -> DataFrame:
-    """Per file: lines read, lines dropped, kept groups and their classification counts."""
+    """Per file: lines read, lines dropped, kept groups and their classification counts.
+
+    Everything per file comes from two passes: the file list (which also
+    counts lines) and the fold, whose recorded actions carry each kept
+    group's date and line count; lines not in a kept group were dropped.
+    """
     clean = clean_sales_lines(invoice_lines)
     files = file_order(invoice_lines)
-    groups = group_file_lines(clean)
-    replayed = replay(groups, files)
-    actions = (
+    replayed = replay(group_file_lines(clean), files)
+    a = F.col("a")
+    per_file = (
         replayed.select(F.explode("actions").alias("a"))
-        .groupBy(F.col("a.source_file").alias("source_file"))
-        .agg(*[F.count_if(F.col("a.action") == a).alias(a) for a in ("new", "updated", "preserved", "identical")])
-    )
-    per_file = groups.groupBy("source_file").agg(
-        F.sum("rows").alias("rows_read"),
-        F.sum(F.when(~F.col("kept"), F.col("rows")).otherwise(0)).alias("dropped"),
-        F.count_if("kept").alias("groups"),
-        F.min(F.when(F.col("kept"), F.col("sale_date"))).alias("min_date"),
-        F.max(F.when(F.col("kept"), F.col("sale_date"))).alias("max_date"),
+        .groupBy(a["source_file"].alias("source_file"))
+        .agg(
+            F.count(F.lit(1)).alias("groups"),
+            F.sum(a["rows"]).alias("kept_rows"),
+            *[F.count_if(a["action"] == x).alias(x) for x in ("new", "updated", "preserved", "identical")],
+            F.min(a["sale_date"]).alias("min_date"),
+            F.max(a["sale_date"]).alias("max_date"),
+        )
     )
     zero = F.lit(0).cast("bigint")
-    return (
-        files.join(per_file, "source_file", "left")
-        .join(actions, "source_file", "left")
-        .select(
-            "source_file", "load_order",
-            F.coalesce("rows_read", zero).cast("bigint").alias("rows_read"),
-            F.coalesce("dropped", zero).cast("bigint").alias("dropped"),
-            F.coalesce("groups", zero).cast("bigint").alias("groups"),
-            *[F.coalesce(a, zero).cast("bigint").alias(a) for a in ("new", "updated", "preserved", "identical")],
-            "min_date", "max_date",
-        )
+    return files.join(per_file, "source_file", "left").select(
+        "source_file", "load_order",
+        F.col("rows_read").cast("bigint").alias("rows_read"),
+        (F.col("rows_read") - F.coalesce("kept_rows", zero)).cast("bigint").alias("dropped"),
+        F.coalesce("groups", zero).cast("bigint").alias("groups"),
+        *[F.coalesce(x, zero).cast("bigint").alias(x) for x in ("new", "updated", "preserved", "identical")],
+        "min_date", "max_date",
     )
 
 
