@@ -83,3 +83,28 @@ def number_within_groups(df: DataFrame, groups: list[str], order: list[str], nam
         *[numbered[c] for c in df.columns],
         (F.col("_off") + F.col("_local")).cast("int").alias(name),
     )
+
+
+def running_total(df: DataFrame, order: list[str], value: str, name: str = "before",
+                  buckets: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows that come earlier in the global ``order``.
+
+    ``order`` must be a total order (ascending, nulls first). The order is cut
+    into buckets with deterministic bounds; each bucket gets the total of all
+    earlier buckets from a table with one row per bucket, and rows add the
+    running sum inside their own bucket. No task holds more than one bucket.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    bucket = F.lit(0)
+    for b in _bounds(df, order, n):
+        bucket = bucket + F.when(_after(order, b, types), 1).otherwise(0)
+    keyed = df.withColumn("_bucket", bucket)
+    totals = keyed.groupBy("_bucket").agg(F.sum(value).alias("_t"))
+    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier_buckets), F.lit(0))).drop("_t")
+    inside = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return local.join(offsets, "_bucket").select(*df.columns, (F.col("_off") + F.col("_local")).alias(name))
