@@ -11,9 +11,9 @@ Layout
 ``operators``  DataFrame -> DataFrame building blocks: de-duplication, merge
                policies, ordered folds, quality profiles, stock and cost.
 ``sources``    Table readers with declared schemas, file-level readers and sinks.
-``plans``      Jobs and reports built from the operators; each exposes a
-               ``run_*``-free function ``name(spark, base_dir, ...)`` that reads
-               the tables it needs and returns the result DataFrame.
+``plans``      Jobs and reports built from the operators; each report is a
+               function ``name(spark, base_dir, ...)`` that reads the tables it
+               needs and returns the result DataFrame; ``plans.jobs`` publishes.
 ``streaming``  Structured Streaming variants of the loaders.
 """
 
