@@ -18,6 +18,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,6 +27,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# The functions below run inside Python tasks; shipping this module by value
+# lets workers run them without the package being installed on every node.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_SEP_FREE = "\u0001"
 

@@ -119,10 +119,12 @@ def spread(df: DataFrame, by: list[str]) -> DataFrame:
     task retry, no sort, filters and column pruning still reach the scan); a
     large input (many splits) is left as it is, so this costs nothing at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *by)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the input as it is
+        return df
+    return df.repartition(target, *by) if splits < target else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
