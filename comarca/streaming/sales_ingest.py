@@ -5,8 +5,9 @@ buffer (one folder per batch id, overwritten if the batch re-runs). A file is
 complete once a later file has started arriving (files are loaded one after
 another); complete files are applied in (first loaded_at, source_file) order
 by the same grouping and classification fold as the batch load, seeded with
-the stored staging table, and published together with the list of applied
-files in one committed version. ``finish`` applies what is left when the
+the stored rows of the keys they touch, and the changed rows are appended
+together with the list of applied files as one committed version (the table
+is read as the last version of each key). ``finish`` applies what is left when the
 stream is drained. Restarting at any point gives the same table and never
 applies a file twice.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.plans import sales_load
-from comarca.plans.publish import publish, read_published, current_version
+from comarca.plans.publish import current_version, publish, read_merged
 from comarca.sources.tables import SCHEMAS
 from comarca.streaming.common import applied_log, landing_stream, record_applied, run_until_drained
 
@@ -67,9 +68,12 @@ class SalesIngest:
         order = self.spark.createDataFrame([(r.source_file, r.file_loaded_at) for r in chosen],
                                            "source_file string, file_loaded_at timestamp_ntz")
         groups = sales_load.group_file_lines(sales_load.clean_sales_lines(lines))
-        stored = read_published(self.spark, self.staging)
+        stored = read_merged(self.spark, self.staging, sales_load.KEY)
+        if stored is not None:
+            touched = groups.where("kept").select(*sales_load.KEY).distinct()
+            stored = stored.join(touched, sales_load.KEY, "left_semi")
         replayed = sales_load.replay(groups, order, stored)
-        table = sales_load.staging_from_replay(replayed)
+        changed = sales_load.staging_from_replay(replayed)
         counts = (
             replayed.select(F.explode("actions").alias("a"))
             .groupBy(F.col("a.source_file").alias("source_file"))
@@ -79,7 +83,7 @@ class SalesIngest:
         record_applied(order, self.staging, version)
         counts.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(
             f"{self.summary}/version={version}")
-        publish(table, self.staging)
+        publish(changed, self.staging)
         return len(names)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +98,7 @@ class SalesIngest:
             self.apply_files(pending)
 
     def table(self) -> DataFrame:
-        t = read_published(self.spark, self.staging)
+        t = read_merged(self.spark, self.staging, sales_load.KEY)
         if t is None:
             return self.spark.createDataFrame([], sales_load.sales_staging(
                 self.spark.createDataFrame([], SCHEMAS["invoice_lines"])).select(*OUTPUT).schema)
