@@ -31,27 +31,42 @@ EXTRACT_COLUMNS = [
 ]
 
 
+Allowed = Sequence | DataFrame
+
+
+def _restrict(rows: DataFrame, column: str, allowed: Allowed) -> DataFrame:
+    """Keep rows whose ``column`` is allowed; an empty list allows everything.
+
+    A list compiles to an ``IN`` predicate (pushed to the scan when the column
+    is stored); a DataFrame of allowed values (one column named ``column``),
+    as a user's permission table of any size, is applied with a ``left_semi``
+    join, which AQE broadcasts only when it turns out small.
+    """
+    if isinstance(allowed, DataFrame):
+        return rows.join(allowed.select(column).distinct(), column, "left_semi")
+    if allowed:
+        return rows.where(F.col(column).isin(*allowed))
+    return rows
+
+
 def sales_extract(lines: DataFrame, seller_master: DataFrame, fi: dt.date, ff: dt.date,
-                  suppliers: Sequence[str] = (), zones: Sequence[int] = ()) -> DataFrame:
-    """Invoice and return lines of [fi, ff] with the zone of their seller, restricted by the lists.
+                  suppliers: Allowed = (), zones: Allowed = ()) -> DataFrame:
+    """Invoice and return lines of [fi, ff] with the zone of their seller, restricted by the user's permissions.
 
-    Empty lists restrict nothing. A long permission list is better given as a
-    DataFrame and applied with a ``left_semi`` join; short lists compile to
-    ``IN`` predicates that reach the Parquet scan.
+    ``suppliers`` and ``zones`` are lists or DataFrames of allowed values;
+    empty lists restrict nothing.
     """
     rows = lines.where(F.col("sale_date").between(F.lit(fi), F.lit(ff))).withColumn("doc_type", doc_type("doc_type"))
     rows = rows.where(F.col("doc_type").isin("0", "1"))
-    if suppliers:
-        rows = rows.where(F.col("supplier").isin(*suppliers))
+    rows = _restrict(rows, "supplier", suppliers)
     z = seller_zones(seller_master).select(F.col("seller_code").alias("zone_seller"), "zone_code")
     rows = rows.join(z, norm_code(rows["seller_code"]) == z["zone_seller"], "left")
-    if zones:
-        rows = rows.where(F.col("zone_code").isin(*zones))
+    rows = _restrict(rows, "zone_code", zones)
     return rows.select(*EXTRACT_COLUMNS)
 
 
 def sales_report_extract(spark: SparkSession, base_dir: str, fi: dt.date = WINDOW[0], ff: dt.date = WINDOW[1],
-                         suppliers: Sequence[str] = (), zones: Sequence[int] = ()) -> DataFrame:
+                         suppliers: Allowed = (), zones: Allowed = ()) -> DataFrame:
     """Sales extract for a date window restricted by allowed suppliers and zones."""
     return sales_extract(read_table(spark, base_dir, "invoice_lines"), read_table(spark, base_dir, "seller_master"),
                          fi, ff, suppliers, zones)

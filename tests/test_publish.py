@@ -93,3 +93,15 @@ def test_accounting_rows_balance(spark, sf_small):
         F.count(F.lit(1)).alias("n"))
     assert per_doc.where("d <> c OR n <> 3").count() == 0
     assert per_doc.count() > 0
+
+
+def test_extract_permissions_as_list_or_table(spark, sf_small):
+    suppliers = [r.supplier for r in reports.sales_report_extract(spark, sf_small).select("supplier").distinct()
+                 .where("supplier IS NOT NULL").orderBy("supplier").limit(2).collect()]
+    by_list = reports.sales_report_extract(spark, sf_small, suppliers=suppliers, zones=[1, 2])
+    table = spark.createDataFrame([(s,) for s in suppliers], "supplier string")
+    zones = spark.createDataFrame([(1,), (2,)], "zone_code int")
+    by_table = reports.sales_report_extract(spark, sf_small, suppliers=table, zones=zones)
+    assert by_list.count() > 0
+    assert by_list.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_list).count() == 0
+    assert by_list.where(~F.col("supplier").isin(*suppliers) | ~F.col("zone_code").isin(1, 2)).count() == 0
