@@ -39,21 +39,24 @@ def _bounds(df: DataFrame, cols: list[str], buckets: int) -> list:
 
 
 def _after(cols: list[str], bound: tuple, types: dict) -> F.Column:
-    """Row key > bound in ascending order with nulls first (lexicographic)."""
-    result = F.lit(False)
-    equal_prefix = F.lit(True)
-    for c, v in zip(cols, bound):
-        col = F.col(c)
-        if v is None:
-            greater = col.isNotNull()
-            equal = col.isNull()
-        else:
-            lit = F.lit(v).cast(types[c])
-            greater = col.isNotNull() & (col > lit)
-            equal = col.isNotNull() & (col == lit)
-        result = result | (equal_prefix & greater)
-        equal_prefix = equal_prefix & equal
-    return result
+    """Row key > bound, comparing (cols) as one struct: lexicographic, nulls first, like the sort."""
+    key = F.struct(*[F.col(c) for c in cols])
+    lit = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(cols, bound)])
+    return key > lit
+
+
+MAX_BUCKETS = 128
+
+
+def bucket_of(cols: list[str], bounds: list[tuple], types: dict) -> F.Column:
+    """Number of bounds below the row's key, as a balanced tree of comparisons (log2 of the bounds per row)."""
+    def tree(lo: int, hi: int) -> F.Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(_after(cols, bounds[mid], types), tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
+    return tree(0, len(bounds))
 
 
 def number_within_groups(df: DataFrame, groups: list[str], order: list[str], name: str = "rn",
@@ -64,14 +67,10 @@ def number_within_groups(df: DataFrame, groups: list[str], order: list[str], nam
     their own groups.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cols = [*groups, *order]
     types = {f.name: f.dataType for f in df.schema.fields}
-    bounds = _bounds(df, cols, n)
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(_after(cols, b, types), 1).otherwise(0)
-    keyed = df.withColumn("_bucket", bucket)
+    keyed = df.withColumn("_bucket", bucket_of(cols, _bounds(df, cols, n), types))
     counts = keyed.groupBy("_bucket", *groups).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
@@ -95,12 +94,9 @@ def running_total(df: DataFrame, order: list[str], value: str, name: str = "befo
     running sum inside their own bucket. No task holds more than one bucket.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     types = {f.name: f.dataType for f in df.schema.fields}
-    bucket = F.lit(0)
-    for b in _bounds(df, order, n):
-        bucket = bucket + F.when(_after(order, b, types), 1).otherwise(0)
-    keyed = df.withColumn("_bucket", bucket)
+    keyed = df.withColumn("_bucket", bucket_of(order, _bounds(df, order, n), types))
     totals = keyed.groupBy("_bucket").agg(F.sum(value).alias("_t"))
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier_buckets), F.lit(0))).drop("_t")
