@@ -9,6 +9,8 @@ Monday holiday one week later when the day before it is also a holiday.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -118,3 +120,54 @@ def holidays_of_year(year: Column) -> Column:
                 F.filter(acc, lambda x: x != acc[i]), F.array(F.date_add(acc[i], 7))))),
         ).otherwise(acc),
     )
+
+
+# Date layouts found in exported sheets, tried in this order.
+DATE_LAYOUTS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss"]
+DAY_FIRST_LAYOUTS = ["d/M/yyyy", "d-M-yyyy", "d/M/yy", "yyyy-MM-dd"]
+
+
+def parse_date_any(c: Column | str) -> Column:
+    """First layout that parses gives the date; zero dates (``0000-…``) and text that fits none give null."""
+    c = F.trim(_col(c))
+    parsed = F.coalesce(*[F.to_date(F.try_to_timestamp(c, F.lit(f))) for f in DATE_LAYOUTS])
+    return F.when(~c.startswith("0000"), parsed)
+
+
+def parse_date_dayfirst(c: Column | str) -> Column:
+    """Day-first dates (``31/01/2024``), the layout of some ERP exports."""
+    c = F.trim(_col(c))
+    return F.coalesce(*[F.to_date(F.try_to_timestamp(c, F.lit(f))) for f in DAY_FIRST_LAYOUTS])
+
+
+def hms(seconds: Column) -> Column:
+    """Signed whole seconds as ``HH:MM:SS`` (hours may exceed 24)."""
+    s = seconds.cast("bigint")
+    a = F.abs(s)
+    text = F.format_string("%02d:%02d:%02d", F.floor(a / 3600).cast("bigint"), F.floor((a % 3600) / 60).cast("bigint"), a % 60)
+    return F.when(s < 0, F.concat(F.lit("-"), text)).when(s.isNotNull(), text)
+
+
+def time_span(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` as ``HH:MM:SS``; ``-`` when either side is missing."""
+    secs = F.timestamp_diff("SECOND", _col(start), _col(end))
+    return F.coalesce(hms(secs), F.lit("-"))
+
+
+def report_window(name: str, today) -> tuple:
+    """Named reporting windows as (first day, last day): ``day`` (yesterday), ``month_to_date``, ``previous_month``."""
+    if name == "day":
+        d = today - dt.timedelta(days=1)
+        return d, d
+    if name == "month_to_date":
+        return today.replace(day=1), today
+    if name == "previous_month":
+        last = today.replace(day=1) - dt.timedelta(days=1)
+        return last.replace(day=1), last
+    raise ValueError(f"unknown window {name!r}; expected day, month_to_date or previous_month")
+
+
+def recent_periods(d: Column | str, months: int = 3) -> Column:
+    """``YYYYMM`` labels of the month of ``d`` and the months before it, oldest first."""
+    base = F.trunc(_col(d), "month")
+    return F.transform(F.sequence(F.lit(1 - months), F.lit(0)), lambda k: F.date_format(F.add_months(base, k), "yyyyMM"))

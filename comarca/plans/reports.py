@@ -261,3 +261,36 @@ def accounting_interface_export(spark: SparkSession, base_dir: str, fi: dt.date
     """Journal sheet of the accounting interface: debit and credit rows per document and tax rate."""
     sheets = accounting_sheets(read_table(spark, base_dir, "invoice_lines"), read_table(spark, base_dir, "customer_master"), fi, ff)
     return sheets["movimientos"]
+
+
+# ------------------------------------------------------------------ preview
+
+def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows in ``order`` with every value as text (what a report screen shows first).
+
+    A distributed top-k: each partition keeps its first ``n`` rows before one
+    task merges them.
+    """
+    return df.orderBy(*order).limit(n).select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
+# --------------------------------------------------------- stored statements
+
+READ_ONLY_START = ("select", "with")
+
+
+def run_stored_statement(spark: SparkSession, base_dir: str, statement: str, tables: list[str],
+                         **params) -> DataFrame:
+    """Run a stored report statement with named parameters over the raw tables.
+
+    The tables are registered as temporary views under their names and the
+    statement runs with ``spark.sql(statement, args=params)``, so values are
+    bound as typed parameters (``:fi``, ``:ff``, …), never spliced into the text.
+    Only a single read-only query is accepted.
+    """
+    head = statement.lstrip().lower()
+    if not head.startswith(READ_ONLY_START) or ";" in statement.strip().rstrip(";"):
+        raise ValueError("stored statements must be a single SELECT query")
+    for t in tables:
+        read_table(spark, base_dir, t).createOrReplaceTempView(t)
+    return spark.sql(statement, args=params)
