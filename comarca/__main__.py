@@ -1,7 +1,9 @@
 """Run one plan from the command line and write its result.
 
     python -m comarca plans.sales_load.sales_file_load --data /data/raw --out /data/staging
-    spark-submit --py-files comarca.zip -m comarca ...   (or a small driver script)
+
+On a cluster, call :func:`main` from a small script submitted with
+``spark-submit --py-files comarca.zip``.
 
 The plan is named by its import path below ``comarca``; it is called as
 ``plan(spark, data)`` and its DataFrame is written as Parquet to ``--out``
