@@ -32,7 +32,7 @@ MEASURES = ["quantity", "net_value", "cost"]
 # Non-key columns kept in the staging table (first non-null value by line_id).
 ATTRIBUTES = [
     "sale_date", "customer_name", "seller_name", "product_desc", "supplier",
-    "category", "warehouse_code", "product_type",
+    "category", "warehouse_code",
 ]
 OUTPUT = [
     *KEY, "line_no", "sale_date", *MEASURES, "customer_name", "seller_name",
@@ -173,7 +173,7 @@ def staging_from_replay(replayed: DataFrame) -> DataFrame:
         F.lit(1).alias("line_no"),
         "state.sale_date", "state.quantity", "state.net_value", "state.cost",
         "state.customer_name", "state.seller_name", "state.product_desc", "state.supplier",
-        "state.category", "state.warehouse_code", "state.source_file", "state.product_type",
+        "state.category", "state.warehouse_code", "state.source_file",
     )
 
 
