@@ -105,3 +105,32 @@ def test_erp_append_matches_sequential_load(spark, sf_small):
         for r in text_jobs.erp_export_append_load(spark, sf_small).collect()
     }
     assert got == expected
+
+
+def test_sales_per_working_day_matches_python(spark, sf_small):
+    import calendar as pycal
+    from collections import defaultdict
+
+    from comarca.plans import analytics, sales_load
+
+    staged = sales_load.sales_file_load(spark, sf_small).select("seller_code", "sale_date", "doc_type", "net_value").collect()
+    holidays = {}
+    def working(d):
+        if d.year not in holidays:
+            holidays[d.year] = py_holidays(d.year)
+        return d.weekday() != 6 and d not in holidays[d.year]
+
+    net = defaultdict(lambda: decimal.Decimal("0"))
+    off_days = defaultdict(int)
+    for r in staged:
+        k = (r.seller_code, r.sale_date.year, r.sale_date.month)
+        v = r.net_value or decimal.Decimal("0")
+        net[k] += v if r.doc_type == "0" else (-v if r.doc_type == "1" else 0)
+        off_days[k] += 0 if working(r.sale_date) else 1
+    got = {(r.seller_code, r.year, r.month): r for r in analytics.sales_per_working_day(spark, sf_small).collect()}
+    assert set(got) == set(net)
+    for k, v in net.items():
+        days = sum(working(dt.date(k[1], k[2], d)) for d in range(1, pycal.monthrange(k[1], k[2])[1] + 1))
+        r = got[k]
+        assert r.net == v and r.working_days == days and r.sold_on_non_working == off_days[k], k
+        assert abs(r.net_per_day - float(v) / days) < 1e-9
