@@ -206,3 +206,19 @@ def recency(staging: DataFrame, route_plan: DataFrame, as_of: dt.date) -> DataFr
 def customer_recency_by_route(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
     """For every route customer: last purchase, days since, active months of the last twelve."""
     return recency(_staging(spark, base_dir), read_table(spark, base_dir, "route_plan"), as_of)
+
+
+def zone_attainment(attainment: DataFrame, zones: DataFrame) -> DataFrame:
+    """Quota attainment rolled up to zone and month (sellers without a zone are left out)."""
+    rows = attainment.join(zones.select("seller_code", "zone_code"), "seller_code")
+    out = rows.groupBy("zone_code", "year", "month").agg(
+        F.sum("quota").alias("quota"), F.sum("net").cast(MONEY).alias("net"),
+        F.count(F.lit(1)).alias("sellers"))
+    return out.withColumn("attainment", F.col("net").cast("double") / F.col("quota") * 100)
+
+
+def quota_attainment_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly quota and net sales of each zone's sellers, with the zone's attainment percentage."""
+    sellers = read_table(spark, base_dir, "seller_master")
+    quotas = quota_table(read_table(spark, base_dir, "quota_sheet"), sellers)
+    return zone_attainment(quota_attainment(_staging(spark, base_dir), quotas), seller_zones(sellers))

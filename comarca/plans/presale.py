@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.functions.codes import norm_code
-from comarca.functions.dates import weekday_key
+from comarca.functions.dates import time_span, weekday_key
 from comarca.plans.masters import seller_zones
 from comarca.sources.tables import read_table
 
@@ -164,3 +164,15 @@ def order_value_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of presale order value per zone and month."""
     return order_value_quantiles(read_table(spark, base_dir, "presale_orders"))
+
+
+def visit_times(orders: DataFrame) -> DataFrame:
+    """One row per order: visit duration as ``HH:MM:SS`` (``-`` when a time is missing)."""
+    o = unique_orders(orders)
+    return o.select("order_id", "visit_date", "zone_code", "seller_code", "status",
+                    time_span("started_at", "ended_at").alias("visit_time"))
+
+
+def presale_visit_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit duration of every presale order, as shown on the daily board."""
+    return visit_times(read_table(spark, base_dir, "presale_orders"))
