@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from comarca.functions.codes import norm_code
 from comarca.functions.dates import time_span, weekday_key
+from comarca.plans.calendar import calendar_for_years
 from comarca.plans.masters import seller_zones
 from comarca.sources.tables import read_table
 
@@ -176,3 +177,30 @@ def visit_times(orders: DataFrame) -> DataFrame:
 def presale_visit_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visit duration of every presale order, as shown on the daily board."""
     return visit_times(read_table(spark, base_dir, "presale_orders"))
+
+
+def working_day_coverage(orders: DataFrame) -> DataFrame:
+    """Per seller and month: working days with at least one valid order, against the month's working days.
+
+    The calendar is generated for the years that have orders (365 rows a
+    year); orders are reduced to distinct (seller, day) before they meet it.
+    """
+    from comarca.plans.calendar import calendar_for_years
+
+    o = unique_orders(orders).where(F.col("status") != CANCELLED)
+    days = o.select(norm_code("seller_code").alias("seller_code"), F.col("visit_date").alias("cal_date")).distinct()
+    cal = calendar_for_years(o.select(F.year("visit_date").alias("year")).where(F.col("year").isNotNull()).distinct())
+    working = cal.groupBy("year", "month").agg(F.sum("is_working_day").cast("int").alias("working_days"))
+    worked = (
+        days.join(cal.where(F.col("is_working_day") == 1).select("cal_date", "year", "month"), "cal_date")
+        .groupBy("seller_code", "year", "month").agg(F.count(F.lit(1)).alias("days_with_orders"))
+    )
+    return worked.join(working, ["year", "month"]).select(
+        "seller_code", "year", "month", "days_with_orders", "working_days",
+        (F.col("days_with_orders") / F.col("working_days") * 100).alias("coverage"),
+    )
+
+
+def seller_working_day_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each month's working days on which a seller took at least one presale order."""
+    return working_day_coverage(read_table(spark, base_dir, "presale_orders"))

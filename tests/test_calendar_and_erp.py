@@ -134,3 +134,31 @@ def test_sales_per_working_day_matches_python(spark, sf_small):
         r = got[k]
         assert r.net == v and r.working_days == days and r.sold_on_non_working == off_days[k], k
         assert abs(r.net_per_day - float(v) / days) < 1e-9
+
+
+def test_seller_working_day_coverage_matches_python(spark, sf_small):
+    import calendar as pycal
+
+    from comarca.plans import presale
+
+    orders = pd.read_parquet(f"{sf_small}/presale_orders.parquet").drop_duplicates("order_id")
+    orders = orders[orders.status != "ANULADO"]
+    hol = {}
+
+    def working(d):
+        if d.year not in hol:
+            hol[d.year] = py_holidays(d.year)
+        return d.weekday() != 6 and d not in hol[d.year]
+
+    days = {}
+    for seller, d in zip(orders.seller_code, orders.visit_date):
+        code = seller.strip()
+        code = (code[:-2] if code.endswith(".0") else code).upper()
+        if working(d):
+            days.setdefault((code, d.year, d.month), set()).add(d)
+    got = {(r.seller_code, r.year, r.month): r for r in presale.seller_working_day_coverage(spark, sf_small).collect()}
+    assert set(got) == set(days)
+    for k, ds in days.items():
+        wd = sum(working(dt.date(k[1], k[2], i)) for i in range(1, pycal.monthrange(k[1], k[2])[1] + 1))
+        assert got[k].days_with_orders == len(ds) and got[k].working_days == wd
+        assert abs(got[k].coverage - len(ds) / wd * 100) < 1e-9
