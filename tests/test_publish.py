@@ -105,3 +105,15 @@ def test_extract_permissions_as_list_or_table(spark, sf_small):
     assert by_list.count() > 0
     assert by_list.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_list).count() == 0
     assert by_list.where(~F.col("supplier").isin(*suppliers) | ~F.col("zone_code").isin(1, 2)).count() == 0
+
+
+def test_reloading_a_report_file_leaves_the_fact_unchanged(spark, sf_small):
+    from comarca.plans import product_reports
+    from comarca.sources.tables import read_table
+
+    rows = read_table(spark, sf_small, "product_reports")
+    one_file = rows.select("source_file").distinct().orderBy("source_file").first()[0]
+    again = rows.unionByName(rows.where(F.col("source_file") == one_file))
+    before = product_reports.product_fact(rows)
+    after = product_reports.product_fact(again)
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
