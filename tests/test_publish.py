@@ -117,3 +117,13 @@ def test_reloading_a_report_file_leaves_the_fact_unchanged(spark, sf_small):
     before = product_reports.product_fact(rows)
     after = product_reports.product_fact(again)
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_large_sheets_are_split_into_capped_files(spark):
+    import glob
+
+    out = fresh_dir()
+    df = spark.range(2500).coalesce(1)
+    res = publish.export_sheets({"big": df}, out, fmt="parquet", max_rows_per_file=1000)
+    assert res[0]["rows"] == 2500 and res[0]["status"] == "OK"
+    assert len(glob.glob(f"{out}/big/*.parquet")) == 3
