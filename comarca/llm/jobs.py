@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.llm import packing, sharding
+from comarca.llm import packing, quality_rules, sharding
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word statistics of every document, and whether it is kept once its source's shared lines are taken off."""
+    return quality_rules.shared_line_rules(read_table(spark, base_dir, "documents"))
