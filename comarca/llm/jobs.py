@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.llm import packing, quality_rules, sharding
+from comarca.llm import packing, quality_rules, sharding, similar_sets
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word statistics of every document, and whether it is kept once its source's shared lines are taken off."""
     return quality_rules.shared_line_rules(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, named by its least document."""
+    return similar_sets.similar_documents(read_table(spark, base_dir, "documents"))
