@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.llm import packing, quality_rules, sharding, similar_sets
+from comarca.llm import license_notices, nearest, packing, quality_rules, sharding, similar_sets
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,27 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, named by its least document."""
     return similar_sets.similar_documents(read_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most similar vectors of every fiftieth vector, among all of them."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest.most_similar(vectors, "vec_id % 50 = 0")
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The license phrases of every document: how many, where the first and last begin, and what they stand for."""
+    found = license_notices.scan(read_table(spark, base_dir, "documents"))
+    plain = F.filter("notices", lambda n: n["errors"].isNull())
+    words = F.transform(plain, lambda n: n["first_word"])
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(plain).cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        labels(plain).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["score"])), F.lit(0.0)).alias("score"),
+    )
