@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.llm import license_notices, nearest, packing, quality_rules, sharding, similar_sets
+from comarca.llm import license_notices, mixing, nearest, packing, quality_rules, sharding, similar_sets
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,10 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes so that sources reach their target shares."""
+    mixed = mixing.mix(read_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken)

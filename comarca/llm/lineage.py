@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ready_checkpoints(spark: SparkSession) -> None:
@@ -23,3 +24,8 @@ def cut(frame: DataFrame) -> DataFrame:
     """
     ready_checkpoints(frame.sparkSession)
     return frame.checkpoint()
+
+
+def sent_along(frame: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """A side of a join that is copied to every task, if its counted rows are few; else joined by its key."""
+    return F.broadcast(frame) if frame.limit(most_rows + 1).count() <= most_rows else frame
