@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.llm import license_notices, mixing, nearest, packing, quality_rules, sharding, similar_sets
+from comarca.llm import (
+    license_notices,
+    line_templates,
+    mixing,
+    nearest,
+    packing,
+    pseudonyms,
+    quality_rules,
+    sharding,
+    similar_sets,
+)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -93,3 +103,13 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "change-me") -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms made with a secret key."""
+    return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
+
+
+def documents_without_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in other documents."""
+    return line_templates.drop_templates(read_table(spark, base_dir, "documents").select("doc_id", "text"))
