@@ -61,6 +61,12 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+def flagged(block: Block, flags: np.ndarray) -> np.ndarray:
+    """How many bytes of each text are flagged."""
+    total = np.concatenate(([0], np.cumsum(flags)))
+    return total[block.bounds[1:]] - total[block.bounds[:-1]]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

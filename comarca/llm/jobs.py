@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.llm import (
+    co_training,
     license_notices,
     line_templates,
     mixing,
@@ -113,3 +114,16 @@ def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "chan
 def documents_without_templates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs in other documents."""
     return line_templates.drop_templates(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def good_documents(labels: DataFrame) -> DataFrame:
+    """Labels for the quality classifier: good are those of quality that are not toxic."""
+    toxic = F.coalesce(F.col("toxic"), F.lit(0))
+    return labels.select("doc_id", (F.col("quality") * (1 - toxic)).alias("good"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality score of every document, and whether it is kept."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "lang", "source", "text")
+    labels = good_documents(read_table(spark, base_dir, "labels"))
+    return co_training.classify(docs, labels).select("doc_id", "score", "kept")
