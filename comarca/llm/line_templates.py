@@ -19,7 +19,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select("_doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .withColumn("line", masked)
-        .withColumn("words", F.length("line") - F.length(F.translate("line", " ", "")) + 1)
+        .withColumn("words", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
     )
 
 
@@ -61,6 +61,7 @@ def drop_templates(
     wanted = cut(rare.join(sent_along(crowded), "leaf").select("template", "texts", "all", "leaf"))
     words = (
         _lines(keyed.select("_doc", "doc_id", "text"))
+        .join(sent_along(crowded.select(F.col("leaf").alias("_leaf"))), path == F.col("_leaf"), "left_semi")
         .withColumn("template", F.xxhash64("line"))
         .join(sent_along(wanted), "template")
         .groupBy("leaf", "template", "texts", "all")

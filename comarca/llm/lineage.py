@@ -26,6 +26,7 @@ def cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def sent_along(frame: DataFrame, most_rows: int = 10_000) -> DataFrame:
-    """A side of a join that is copied to every task, if its counted rows are few; else joined by its key."""
+def sent_along(frame: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """A side of a join, of a few narrow columns, that is copied to every task if it has no more than
+    ``most_rows``; else it is joined by its key. It is counted here, so it should be cheap to read."""
     return F.broadcast(frame) if frame.limit(most_rows + 1).count() <= most_rows else frame
