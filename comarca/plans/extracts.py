@@ -3,8 +3,8 @@
 Each :class:`~comarca.plans.publish.ExtractSpec` names a target table, the
 rows of the window to delete and the statement that extracts fresh rows.
 The sales configuration below keeps three tables current from the sales
-lines: the invoice and return line tables (window replaced by the
-re-exported months) and the daily summary (an aggregate statement upserted
+lines: the invoice and return line tables (window replaced by its lines as
+they stand after all re-exports) and the daily summary (an aggregate statement upserted
 by key).
 """
 
@@ -26,8 +26,18 @@ LINE_COLUMNS = ["line_id", "source_file", "sale_date", "customer_code", "seller_
                 "invoice_no", "doc_type", "quantity", "net_value", "cost"]
 
 
+SALES_KEY = ["customer_code", "seller_code", "product_code", "invoice_no", "doc_type"]
+
+
+def current_lines(lines: DataFrame) -> DataFrame:
+    """Sales lines as they stand: a re-export replaces the lines of the keys it carries, all others stay."""
+    resent = lines.where(is_resend()).select(*LINE_COLUMNS)
+    first = lines.where(~is_resend()).select(*LINE_COLUMNS)
+    return first.join(resent.select(*SALES_KEY), SALES_KEY, "left_anti").select(*LINE_COLUMNS).unionByName(resent)
+
+
 def sales_specs(lines: DataFrame) -> list[ExtractSpec]:
-    fresh = lines.where(is_resend()).select(*LINE_COLUMNS)
+    fresh = current_lines(lines)
 
     def by_type(t: str):
         return lambda fi, ff: fresh.where(F.col("sale_date").between(F.lit(fi), F.lit(ff)) & (doc_type("doc_type") == t))
@@ -39,7 +49,7 @@ def sales_specs(lines: DataFrame) -> list[ExtractSpec]:
         ExtractSpec("invoice_lines_fact", ("line_id",), window, by_type("0")),
         ExtractSpec("invoice_lines_dev", ("line_id",), window, by_type("1")),
         ExtractSpec("daily_sales", ("sale_date", "seller_code", "product_code"), window,
-                    lambda fi, ff: daily_aggregate(lines.where(is_resend()), fi, ff), mode="upsert"),
+                    lambda fi, ff: daily_aggregate(fresh, fi, ff), mode="upsert"),
     ]
 
 

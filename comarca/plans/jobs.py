@@ -43,9 +43,9 @@ def run_routing(spark: SparkSession, base_dir: str, target_root: str, purge_up_t
 
     The routed table is partitioned by (year, destination); the union view is
     the table read whole, and its count must equal the sum of the partition
-    counts. Staging keeps only lines of years after ``purge_up_to`` (default:
-    the current year) whatever their type; the unrouted lines are published
-    as a side output.
+    counts. Staging keeps lines of years after ``purge_up_to`` (default: the
+    current year) and lines without a sale date, whatever their type; the
+    unrouted lines are published as a side output.
     """
     lines = read_table(spark, base_dir, "invoice_lines")
     routed, unrouted = staging.route_lines(lines)
@@ -56,7 +56,7 @@ def run_routing(spark: SparkSession, base_dir: str, target_root: str, purge_up_t
     parts_rows = parts.agg(F.sum("count")).first()[0] or 0
     publish(unrouted.drop("destination"), _dir(target_root, "sales_unrouted"))
     cut = purge_up_to if purge_up_to is not None else dt.date.today().year
-    remaining = lines.where(F.year("sale_date") > cut)
+    remaining = lines.where(F.col("sale_date").isNull() | (F.year("sale_date") > cut))
     publish(remaining, _dir(target_root, "staging_lines"))
     return {"version": v, "view_rows": view_rows, "parts_rows": parts_rows, "consistent": view_rows == parts_rows,
             "unrouted": unrouted.count(), "staging_left": remaining.count()}

@@ -48,9 +48,9 @@ def visit_seconds(start: Column, end: Column) -> Column:
 
 def daily_board(orders: DataFrame, route_plan: DataFrame, seller_master: DataFrame,
                 fi: dt.date | None = None, ff: dt.date | None = None) -> DataFrame:
-    o = unique_orders(orders)
     if fi is not None and ff is not None:
-        o = o.where(F.col("visit_date").between(F.lit(fi), F.lit(ff)))
+        orders = orders.where(F.col("visit_date").between(F.lit(fi), F.lit(ff)))
+    o = unique_orders(orders)
     valid = F.col("status") != CANCELLED
     both = valid & F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
     per_day = o.groupBy("visit_date", "zone_code").agg(

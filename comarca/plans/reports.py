@@ -156,7 +156,7 @@ def flat_file_export(spark: SparkSession, base_dir: str, profile: int = 1,
 
 def customer_month_matrix(lines: DataFrame, year: int) -> DataFrame:
     t = doc_type("doc_type")
-    rows = lines.where((F.year("sale_date") == year) & t.isin("0", "1")).select(
+    rows = lines.where(F.col("sale_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))) & t.isin("0", "1")).select(
         norm_code("customer_code").alias("customer_code"), F.month("sale_date").alias("m"),
         F.when(t == "0", F.coalesce(F.col("net_value"), F.lit(0))).otherwise(-F.coalesce(F.col("net_value"), F.lit(0))).alias("v"),
     ).where(F.col("customer_code").isNotNull())
@@ -258,9 +258,11 @@ def accounting_sheets(lines: DataFrame, customers: DataFrame, fi: dt.date, ff: d
 
 
 def accounting_interface_export(spark: SparkSession, base_dir: str, fi: dt.date = WINDOW[0], ff: dt.date = WINDOW[1]) -> DataFrame:
-    """Journal sheet of the accounting interface: debit and credit rows per document and tax rate."""
+    """Both sheets of the accounting interface, told apart by ``sheet``: the third parties, and their journal
+    with debit and credit rows per document and tax rate. A sheet's own columns are null in the other's rows."""
     sheets = accounting_sheets(read_table(spark, base_dir, "invoice_lines"), read_table(spark, base_dir, "customer_master"), fi, ff)
-    return sheets["movimientos"]
+    rows = [rows.select(F.lit(name).alias("sheet"), "*") for name, rows in sheets.items()]
+    return rows[0].unionByName(rows[1], allowMissingColumns=True)
 
 
 # ------------------------------------------------------------------ preview

@@ -252,7 +252,7 @@ def distinct_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def date_supplier_duplicates(lines: DataFrame, year: int) -> DataFrame:
     return (
-        lines.where(F.year("sale_date") == year)
+        lines.where(F.col("sale_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
         .groupBy("sale_date", "supplier")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -529,18 +529,18 @@ def sales_load_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sketches
 
-def distinct_customers_sketch(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buying customers per product and month (HyperLogLog++, relative error ``rsd``).
+def distinct_customers_sketch(lines: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Approximate distinct buying customers per product and month, from sketches of ``2 ** log_registers`` registers.
 
-    The sketch merges map-side, so the shuffle carries one small register
-    array per (product, month) and task instead of the customer codes.
+    Sketches of few customers are small and exact, and they merge map-side, so
+    the shuffle carries one per (product, month) and task, not the codes.
     """
     inv = lines.where(doc_type("doc_type") == "0").where(F.col("sale_date").isNotNull())
     return inv.groupBy(
         norm_code("product_code").alias("product_code"),
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
     ).agg(
-        F.approx_count_distinct(norm_code("customer_code"), rsd).cast("double").alias("customers_approx"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(norm_code("customer_code"), F.lit(log_registers))), F.lit(0)).cast("double").alias("customers_approx"),
         F.count(F.lit(1)).alias("lines"),
     )
 

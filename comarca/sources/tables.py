@@ -97,58 +97,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow with the business, with a high-cardinality column to spread them by;
-# the other tables are small dimensions.
-GROWING = {
-    "invoice_lines": ["line_id"],
-    "stock_moves": ["posted_at"],
-    "product_reports": ["source_file", "row_no"],
-    "presale_orders": ["order_id"],
-    "customer_master": ["sheet_row"],
-    "route_plan": ["sheet_row"],
-}
-
-
-def spread(df: DataFrame, by: list[str]) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A Parquet file is split by row group, so one large file written as a
-    single row group scans in one task and every per-row expression before
-    the first shuffle runs on one core. Below the default parallelism the
-    rows are hash-partitioned on a high-cardinality column (deterministic on
-    task retry, no sort, filters and column pruning still reach the scan); a
-    large input (many splits) is left as it is, so this costs nothing at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave the input as it is
-        return df
-    return df.repartition(target, *by) if splits < target else df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` stored as Parquet below ``base_dir``.
 
-    Known tables are read with their declared schema (columns by name);
-    growing tables are spread over the cores when they arrive in too few splits.
+    Known tables are read with their declared schema (columns by name).
     """
     path = table_path(base_dir, name)
     if name in OPEN_LAYOUT or name not in SCHEMAS:
-        df = spark.read.parquet(path)
-    else:
-        df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread(df, GROWING[name]) if name in GROWING else df
-
-
-class Tables:
-    """Lazy accessor for the raw tables below one folder: ``Tables(spark, d).invoice_lines``."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        return spark.read.parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

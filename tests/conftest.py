@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the data folders, and a result comparer.
+"""Shared fixtures: one local Spark session, and the data folders.
 
 ``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and
 ``sf0.1`` (and ``odd``, a small copy of the tables with nulls and repeats).
@@ -6,31 +6,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import tempfile
-from pathlib import Path
 
-import duckdb
 import pytest
+from table_checks import data_root
 
 from comarca.session import build_session
 
-TABLES = [
-    "invoice_lines", "stock_moves", "move_classes", "product_reports", "customer_master",
-    "product_master", "seller_master", "quota_sheet", "route_plan", "presale_orders", "char_fixes",
-]
-
-
-def data_root() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return Path(root)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="comarca-test-")
@@ -62,67 +44,3 @@ def sf_tiny() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return str(data_root() / "odd")
-
-
-def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = Path(base_dir) / f"{t}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def _close(a, b, tol):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        try:
-            return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
-        except (TypeError, ValueError):
-            return False
-    return a == b
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def rows_of_sql(base_dir: str, sql: str):
-    con = duck(base_dir)
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
-
-
-def assert_same_rows(df, sql: str, base_dir: str, tol: float = 1e-6):
-    """The DataFrame and the SQL return the same columns and the same multiset of rows."""
-    cols, expected = rows_of_sql(base_dir, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
-    got = rows_of_spark(df)
-    assert len(got) == len(expected), (len(got), len(expected))
-    got.sort(key=_key)
-    expected.sort(key=_key)
-    for g, e in zip(got, expected):
-        assert all(_close(a, b, tol) for a, b in zip(g, e)), (g, e)
-
-
-def sql_of(module, name: str) -> str:
-    return (Path(module.__file__).parent / f"{name}.sql").read_text()

@@ -4,10 +4,11 @@ import math
 
 from comarca.plans import presale, staging
 
-from conftest import duck
+from table_checks import data_root, duck
 
 
-def test_distinct_customers_within_five_percent(spark, sf_small):
+def test_distinct_customers_within_five_percent(spark):
+    sf_small = str(data_root() / "sf0.1")
     got = {
         (r.product_code, r.year, r.month): (r.customers_approx, r.lines)
         for r in staging.approx_distinct_customers_by_product_month(spark, sf_small).collect()

@@ -25,7 +25,12 @@ def test_routing_job_view_matches_parts(spark, odd_dir):
     out = jobs.run_routing(spark, odd_dir, root(), purge_up_to=2024)
     assert out["consistent"] and out["view_rows"] > 0 and out["unrouted"] > 0
     lines = read_table(spark, odd_dir, "invoice_lines")
-    assert out["staging_left"] == lines.where("year(sale_date) > 2024").count()
+    assert out["staging_left"] == lines.where("sale_date is null or year(sale_date) > 2024").count()
+
+
+def test_purge_keeps_lines_without_a_date(spark, odd_dir):
+    out = jobs.run_routing(spark, odd_dir, root(), purge_up_to=1990)
+    assert out["staging_left"] == read_table(spark, odd_dir, "invoice_lines").count()
 
 
 def test_customer_master_job(spark, odd_dir):

@@ -44,13 +44,3 @@ def test_merge_policies(spark):
     assert ign == {1: (10.0, "t1"), 2: (20.0, "t2"), 3: (30.0, "s3")}
     assert ups == {1: (11.0, "s1"), 2: (20.0, "t2"), 3: (30.0, "s3")}
     assert upd == {1: (11.0, "t1"), 2: (20.0, "t2"), 3: (30.0, "s3")}
-
-
-def test_spread_only_touches_narrow_inputs(spark):
-    from comarca.sources.tables import spread
-
-    narrow = spark.range(1000).coalesce(1)
-    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(narrow, ["id"]).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(wide, ["id"]) is wide
-    assert sorted(r.id for r in spread(narrow, ["id"]).collect()) == list(range(1000))

@@ -63,6 +63,18 @@ def test_extract_spec_run_query(spark, sf_small):
     assert all(r.status == "OK" for r in out)
 
 
+def test_extraction_loses_no_stored_key(spark, sf_small):
+    from comarca.sources.tables import read_table
+
+    lines = read_table(spark, sf_small, "invoice_lines")
+    root = fresh_dir()
+    extracts.seed_targets(lines, root)
+    publish.run_extract_specs(spark, extracts.sales_specs(lines), *extracts.WINDOW, target_root=root)
+    stored = publish.read_published(spark, f"{root}/invoice_lines_fact").select(*extracts.SALES_KEY).distinct()
+    every = lines.where(F.trim("doc_type") == "0").select(*extracts.SALES_KEY).distinct()
+    assert every.exceptAll(stored).count() == 0
+
+
 def test_export_sheets_parity_and_failure(spark, sf_small):
     extract = reports.sales_report_extract(spark, sf_small)
     out = fresh_dir()
@@ -87,7 +99,7 @@ def test_flat_file_round_trip(spark, sf_small):
 def test_accounting_rows_balance(spark, sf_small):
     from pyspark.sql import functions as F
 
-    mov = reports.accounting_interface_export(spark, sf_small)
+    mov = reports.accounting_interface_export(spark, sf_small).where("sheet = 'movimientos'")
     per_doc = mov.groupBy("invoice_no", "doc_type", "customer_code").agg(
         F.sum(F.col("debit").cast("decimal(20,2)")).alias("d"), F.sum(F.col("credit").cast("decimal(20,2)")).alias("c"),
         F.count(F.lit(1)).alias("n"))

@@ -1,7 +1,7 @@
 from comarca.plans import sales_load
 from comarca.sources.tables import read_table
 
-from conftest import assert_same_rows, sql_of
+from table_checks import assert_same_rows, sql_of
 
 
 def test_sales_file_load_matches_sql(spark, sf_small):

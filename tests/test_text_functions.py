@@ -115,7 +115,7 @@ def test_split_code_name(spark):
 
 
 @pytest.mark.parametrize("value,expected", [
-    ("ventas_b00_2025_02.csv", (2025, 2)), ("infoventas_2025_02.csv", (2025, 2)),
+    ("ventas_b00_2025_02.csv", (2025, 2)), ("sales-2025-02.csv", (2025, 2)),
     ("x202513", (None, None)), ("report-2024-11.html", (2024, 11)), ("nothing.csv", (None, None)),
 ])
 def test_period_from_name(spark, value, expected):
