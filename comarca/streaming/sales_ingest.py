@@ -9,13 +9,15 @@ the stored rows of the keys they touch, and the changed rows are appended
 together with the list of applied files as one committed version (the table
 is read as the last version of each key). ``finish`` applies what is left when the
 stream is drained. Restarting at any point gives the same table and never
-applies a file twice.
+applies a file twice. Lines that arrive after their file was applied are not
+merged; they are set aside, and ``late_lines`` returns them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from comarca.plans import sales_load
 from comarca.plans.publish import current_version, publish, read_merged
@@ -34,16 +36,27 @@ class SalesIngest:
         self.root = state_dir.rstrip("/")
         self.buffer = f"{self.root}/buffer"
         self.staging = f"{self.root}/staging"
+        self.late = f"{self.root}/late"
         self.summary = f"{self.root}/summary"
         self.checkpoint = f"{self.root}/checkpoint"
 
     # -- state
-    def buffered(self) -> DataFrame | None:
+    def _lines(self, folder: str) -> DataFrame | None:
+        """The lines below a state folder, or None before anything was written to it."""
         try:
-            return self.spark.read.schema(SCHEMAS["invoice_lines"]).parquet(self.buffer)
-        except Exception:
+            return self.spark.read.schema(SCHEMAS["invoice_lines"]).parquet(folder)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
+    def buffered(self) -> DataFrame | None:
+        return self._lines(self.buffer)
+
+    def late_lines(self) -> DataFrame | None:
+        """Lines that came too late for their file, to be loaded again with the whole file; None if there are none."""
+        return self._lines(self.late)
+
     def pending_files(self, final: bool) -> DataFrame | None:
         lines = self.buffered()
         if lines is None:
@@ -86,7 +99,18 @@ class SalesIngest:
         publish(changed, self.staging)
         return len(names)
 
+    def set_late_lines_aside(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's lines of applied files, except those that the buffer held when their file was applied."""
+        known = self.buffered()
+        late = batch.join(applied_log(self.spark, self.staging), "source_file", "left_semi")
+        if known is None or late.isEmpty():
+            return
+        late = late.join(known.select("source_file", "line_id"), ["source_file", "line_id"], "left_anti")
+        if not late.isEmpty():
+            late.select(*batch.columns).write.mode("overwrite").parquet(f"{self.late}/batch={batch_id}")
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.set_late_lines_aside(batch, batch_id)
         batch.write.mode("overwrite").parquet(f"{self.buffer}/batch={batch_id}")
         pending = self.pending_files(final=False)
         if pending is not None:
