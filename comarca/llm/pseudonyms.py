@@ -17,8 +17,8 @@ PATTERNS = {
     "card": r"(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-])",
     "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64}|(?<=password=)[!-~]{6,64})(?!\w)",
 }
-#: No match begins where none of these is near; most texts need no closer look.
-HINT = r"@|\d\d\d|\d\.\d"
+#: Every match of any pattern holds one of these or follows it; most texts need no closer look.
+HINT = r"@|\d\d\d|\d\.\d|AKIA|password=|[0-9a-f]{32}"
 #: A cycle of the calendar, 1700-01-01 to 2099-12-31, has 189 x 773 days.
 FIRST_DAY, DAYS = "1700-01-01", (189, 773)
 
