@@ -12,13 +12,13 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "date": r"(?<![\d-])(?:1[789]|20)\d\d-\d\d-\d\d(?![\d-])",
     "address": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)",
-    "phone": r"(?<![\w+])\+1[ .-]?\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{4}(?!\d)",
+    "phone": r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "card": r"(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-])",
-    "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64}|(?<=password=)[!-~]{6,64})(?!\w)",
+    "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9A-Fa-f]{32,64}|(?<=password=)[!-~]{6,64})(?!\w)",
 }
 #: Every match of any pattern holds one of these or follows it; most texts need no closer look.
-HINT = r"@|\d\d\d|\d\.\d|AKIA|password=|[0-9a-f]{32}"
+HINT = r"@|\d\d\d|\d\.\d|AKIA|password=|[0-9A-Fa-f]{32}"
 #: A cycle of the calendar, 1700-01-01 to 2099-12-31, has 189 x 773 days.
 FIRST_DAY, DAYS = "1700-01-01", (189, 773)
 
@@ -115,15 +115,14 @@ def pseudonym(text: Column, key: str) -> Column:
     is_a = lambda kind: text.rlike(f"^(?:{PATTERNS[kind]})$")
     letters = [("0", "9"), ("a", "z"), ("A", "Z")]
     name = _respelled(F.substring_index(text, "@", 1), letters, key, "email")
-    digits = [("0", "1"), ("2", "9")]
     return (
         F.when(is_a("email"), F.concat(name, F.lit("@"), F.substring_index(text, "@", -1)))
         .when(is_a("date"), _date(text, key))
         .when(is_a("address"), _address(text, key))
-        .when(is_a("phone"), F.concat(F.lit("+1"), _respelled(F.substr(text, F.lit(3)), digits, key, "phone")))
+        .when(is_a("phone"), F.concat(F.lit("+1"), _respelled(F.substr(text, F.lit(3)), [("0", "9")], key, "phone")))
         .when(is_a("identity"), _respelled(text, [("0", "9")], key, "identity"))
         .when(is_a("card"), _card(text, key))
-        .when(text.rlike("^[0-9a-f]+$"), _respelled(text, [("0", "9"), ("a", "f")], key, "secret"))
+        .when(text.rlike("^[0-9A-Fa-f]+$"), _respelled(text, [("0", "9"), ("a", "f"), ("A", "F")], key, "secret"))
         .otherwise(_respelled(text, letters, key, "secret"))
     )
 
