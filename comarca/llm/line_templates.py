@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.llm.lineage import cut, sent_along
@@ -23,6 +23,29 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _varied(words: DataFrame, lines: DataFrame, firsts: list[Column], least_documents: int) -> DataFrame:
+    """Lines that share the ``need`` most common of their words with lines of enough texts: ``template``, ``first``.
+
+    A field's words are rarer than the words around it, so they come last and
+    do not part the lines of a template. Lines with a template of their own
+    (``own``) count for the others but are not returned.
+    """
+    common = cut(words.groupBy("word").agg(F.sum("texts").alias("n")).filter(F.col("n") >= least_documents))
+    by_use = Window.partitionBy("template").orderBy(F.desc("n"), "word").rowsBetween(Window.unboundedPreceding, 0)
+    grouped = cut(
+        words.join(sent_along(common), "word")
+        .withColumns({"_at": F.row_number().over(by_use), "group": F.bit_xor("word").over(by_use)})
+        .filter(F.col("_at") == F.col("need"))
+        .select("template", "texts", "own", "group")
+    )
+    shared = grouped.groupBy("group").agg(F.sum("texts").alias("all"), F.min("own").alias("done"))
+    shared = cut(shared.filter(~F.col("done") & (F.col("all") >= least_documents)).select("group"))
+    members = cut(grouped.join(sent_along(shared), "group").select("template", "own", "group"))
+    found = lines.join(sent_along(members), "template").groupBy("group").agg(*firsts)
+    found = cut(found.filter(F.col("texts") >= least_documents).select("group", "first"))
+    return members.filter(~F.col("own")).join(sent_along(found), "group").select("template", "first")
+
+
 def drop_templates(
     docs: DataFrame, least_documents: int = 10, least_words: int = 3, leading: int = 3, alike: float = 0.7
 ) -> DataFrame:
@@ -30,9 +53,11 @@ def drop_templates(
 
     A tree of fixed depth sorts lines by their number of words, then by their
     ``leading`` words, with words that hold a digit as variable fields. Lines
-    that are equal by then share a template. So do the lines of one leaf that
-    agree with its most common words in ``alike`` of their places: the other
-    places are variable fields too. The document with the least ``doc_id`` keeps
+    that are equal by then share a template. So do the lines of one leaf whose
+    most common words, ``alike`` of all their words, are the same: the other
+    places are variable fields too. A leaf may hold any number of templates;
+    lines without one are counted anew once those of the others are gone, until
+    no more are found. The document with the least ``doc_id`` keeps
     its lines, so a passage is never lost altogether; equal texts count as one
     and all keep them. Lines of fewer than ``least_words`` words are left alone.
 
@@ -55,40 +80,29 @@ def drop_templates(
     exact = cut(exact)
     often = exact.filter(F.col("texts") >= least_documents).select("template", "first")
 
-    rare = exact.filter(F.col("texts") < least_documents)
-    crowded = rare.groupBy("leaf").agg(F.sum("texts").alias("all")).filter(F.col("all") >= least_documents)
-    crowded = cut(crowded)
-    wanted = cut(rare.join(sent_along(crowded), "leaf").select("template", "texts", "all", "leaf"))
+    own = F.col("texts") >= least_documents
+    crowded = exact.groupBy("leaf").agg(F.sum("texts").alias("all"), F.min(own).alias("done"))
+    crowded = cut(crowded.filter(~F.col("done") & (F.col("all") >= least_documents)).select("leaf"))
+    wanted = cut(exact.join(sent_along(crowded), "leaf", "left_semi").select("template", "leaf", "texts", own.alias("own")))
+    split = F.split("line", " ")
     words = (
         _lines(keyed.select("_doc", "doc_id", "text"))
         .join(sent_along(crowded.select(F.col("leaf").alias("_leaf"))), path == F.col("_leaf"), "left_semi")
         .withColumn("template", F.xxhash64("line"))
         .join(sent_along(wanted), "template")
-        .groupBy("leaf", "template", "texts", "all")
-        .agg(F.first("line").alias("line"))
-        .select("leaf", "template", "texts", "all", F.posexplode(F.split("line", " ")).alias("place", "word"))
+        .groupBy("template")
+        .agg(*(F.first(name).alias(name) for name in ("line", "leaf", "texts", "own")))
+        .withColumn("need", F.greatest(F.lit(1), F.ceil(F.size(split) * alike) - leading + 1))
+        .select("template", "leaf", "texts", "own", "need", F.posexplode(split).alias("place", "word"))
+        .filter(F.col("place") >= leading - 1)
+        .select("template", "texts", "own", "need", F.xxhash64("leaf", "place", "word").alias("word"))
     )
     words = cut(words)
-    main = (
-        words.groupBy("leaf", "place", "word")
-        .agg(F.sum("texts").alias("n"), F.first("all").alias("all"))
-        .groupBy("leaf", "place")
-        .agg(F.max_by("word", F.struct("n", "word")).alias("main"), (F.max("n") / F.first("all")).alias("share"))
-        .filter(F.col("share") >= 0.5)
-        .select("leaf", "place", "main")
-    )
-    matching = (
-        words.join(main, ["leaf", "place"], "left")
-        .groupBy("leaf", "template")
-        .agg(F.avg((F.col("word") == F.coalesce("main", F.lit(""))).cast("double")).alias("same"))
-        .filter(F.col("same") >= alike)
-        .select("leaf", "template")
-    )
-    grouped = lines.join(sent_along(cut(matching)), ["leaf", "template"])
-    varied = grouped.groupBy("leaf").agg(*firsts).filter(F.col("texts") >= least_documents)
-    varied = matching.join(varied.select("leaf", "first"), "leaf").select("template", "first")
+    while not (varied := cut(_varied(words, lines, firsts, least_documents))).isEmpty():
+        often = often.unionByName(varied)
+        words = cut(words.join(sent_along(varied.select("template")), "template", "left_anti"))
 
-    recurring = cut(often.unionByName(varied))
+    recurring = cut(often)
     dropped = (
         lines.join(sent_along(recurring), "template")
         .filter(F.col("_doc") != F.col("first"))
