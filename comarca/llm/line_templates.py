@@ -47,7 +47,12 @@ def _varied(words: DataFrame, lines: DataFrame, firsts: list[Column], least_docu
 
 
 def drop_templates(
-    docs: DataFrame, least_documents: int = 10, least_words: int = 3, leading: int = 3, alike: float = 0.7
+    docs: DataFrame,
+    least_documents: int = 10,
+    least_words: int = 3,
+    leading: int = 3,
+    alike: float = 0.7,
+    long_words: int = 50,
 ) -> DataFrame:
     """Take out lines whose template stands in ``least_documents`` different texts or more.
 
@@ -57,7 +62,9 @@ def drop_templates(
     most common words, ``alike`` of all their words, are the same: the other
     places are variable fields too. A leaf may hold any number of templates;
     lines without one are counted anew once those of the others are gone, until
-    no more are found. The document with the least ``doc_id`` keeps
+    no more are found. A line of ``long_words`` words or more is a passage that
+    no two texts have by chance, so it goes from the second text on that has it,
+    apart from words with a digit. The document with the least ``doc_id`` keeps
     its lines, so a passage is never lost altogether; equal texts count as one
     and all keep them. Lines of fewer than ``least_words`` words are left alone.
 
@@ -72,15 +79,15 @@ def drop_templates(
     lines = cut(
         _lines(keyed)
         .filter(F.col("words") >= least_words)
-        .select("_doc", "doc_id", "at", path.alias("leaf"), F.xxhash64("line").alias("template"))
+        .select("_doc", "doc_id", "at", path.alias("leaf"), F.xxhash64("line").alias("template"), (F.col("words") >= long_words).alias("long"))
     )
     firsts = [F.countDistinct("_doc").alias("texts"), F.min(F.struct("doc_id", "_doc"))["_doc"].alias("first")]
-    busy = cut(lines.groupBy("leaf").agg(F.countDistinct("_doc").alias("texts")).filter(F.col("texts") >= least_documents))
-    exact = lines.join(sent_along(busy.select("leaf")), "leaf", "left_semi").groupBy("leaf", "template").agg(*firsts)
+    own = F.col("texts") >= F.when(F.col("long"), 2).otherwise(least_documents)
+    busy = cut(lines.groupBy("leaf", "long").agg(F.countDistinct("_doc").alias("texts")).filter(own))
+    exact = lines.join(sent_along(busy.select("leaf")), "leaf", "left_semi").groupBy("leaf", "template", "long").agg(*firsts)
     exact = cut(exact)
-    often = exact.filter(F.col("texts") >= least_documents).select("template", "first")
+    often = exact.filter(own).select("template", "first")
 
-    own = F.col("texts") >= least_documents
     crowded = exact.groupBy("leaf").agg(F.sum("texts").alias("all"), F.min(own).alias("done"))
     crowded = cut(crowded.filter(~F.col("done") & (F.col("all") >= least_documents)).select("leaf"))
     wanted = cut(exact.join(sent_along(crowded), "leaf", "left_semi").select("template", "leaf", "texts", own.alias("own")))
