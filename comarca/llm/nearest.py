@@ -54,7 +54,8 @@ def most_similar(vectors: DataFrame, queries: str, k: int = 5, cells: int = 16,
         "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     )
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    rows = cut(vectors.filter(fine).select("vec_id", whole.alias("vector"), F.expr(queries).alias("asks")))
+    fine_rows = vectors.filter(fine).select("vec_id", whole.alias("vector"), F.expr(queries).alias("asks"))
+    rows = cut(fine_rows.groupBy("vec_id", "vector").agg(F.bool_or("asks").alias("asks")))
     asking = rows.filter("asks")
     chosen = asking.orderBy(F.xxhash64("vec_id")).limit(cells).select("vector").toPandas()["vector"]
     if chosen.empty:
