@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.llm.lineage import cut, sent_along
 
-STEPS = 8
+#: How near to its target the sum of a source's rates comes, as a share of the target.
+CLOSE = 1e-4
 #: Rounding offsets tried at once, and how often the best stretch of them is divided again.
 OFFSETS, ROUNDS = 32, 3
 
@@ -43,31 +46,54 @@ def _tilt(groups: DataFrame, sources: DataFrame, most: int) -> DataFrame:
     """Add ``tilt`` to every source: with rates ``exp(tilt * size / unit)``, its documents bring the target.
 
     Newton's method on the dual of each source's token constraint, one pass over
-    the counted sizes for a step of all sources. A step that leaves the interval
-    known to hold the solution is replaced by the middle of that interval.
+    the counted sizes for a step of all sources, until all are ``CLOSE`` to their
+    targets. The least size bounds the solution: no document changes its rate
+    less. A step that leaves the interval known to hold the solution is replaced
+    by the middle of that interval.
     """
-    state = sources.withColumns({"tilt": F.lit(0.0), "_low": F.lit(-40.0), "_high": F.lit(40.0)})
+    least = groups.filter("size > 0").groupBy("_key").agg(F.min("size").alias("_least"))
+    reach = F.col("unit") / F.coalesce("_least", F.lit(1))
+    share = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(1.0))
+    high = F.when(share > 1, reach * math.log(most)).otherwise(0.0)
+    state = cut(
+        sources.join(least, "_key", "left")
+        .withColumns({"_low": F.when(share < 1, reach * F.ln(share)).otherwise(0.0), "_high": high})
+        .withColumns({"tilt": F.when(share >= most, F.col("_high")).otherwise(0.0), "_done": F.lit(False)})
+        .drop("_least")
+    )
     feature = F.col("size") / F.col("unit")
     rate = F.least(F.exp(F.col("tilt") * feature), F.lit(float(most)))
     tokens = F.col("size") * F.col("rows") * rate
+    free = F.when(rate < most, tokens).otherwise(0.0)
     over = F.col("_tokens") > F.col("target")
-    newton = F.col("tilt") - (F.col("_tokens") - F.col("target")) / F.nullif(F.col("_slope"), F.lit(0.0))
+    wanted = F.col("target") - F.col("_tokens") + F.col("_free")
+    newton = F.when(
+        (wanted > 0) & (F.col("_slope") > 0), F.col("tilt") + F.ln(wanted / F.col("_free")) * F.col("_free") / F.col("_slope")
+    )
     inside = (newton > F.col("_low")) & (newton < F.col("_high"))
-    for _ in range(STEPS):
+    width = F.col("_high") - F.col("_low")
+    done = (F.abs(F.col("_tokens") - F.col("target")) <= CLOSE * F.col("target")) | (
+        width <= 1e-12 * F.greatest(F.abs("_low"), F.abs("_high"))
+    )
+    while not state.filter(~F.col("_done")).isEmpty():
         sums = (
             groups.join(sent_along(state.select("_key", "unit", "tilt")), "_key")
             .groupBy("_key")
-            .agg(F.sum(tokens).alias("_tokens"), F.sum(F.when(rate < most, tokens * feature).otherwise(0.0)).alias("_slope"))
+            .agg(F.sum(tokens).alias("_tokens"), F.sum(free).alias("_free"), F.sum(free * feature).alias("_slope"))
         )
-        bounded = state.join(sums, "_key").withColumns(
-            {
-                "_low": F.when(over, F.col("_low")).otherwise(F.col("tilt")),
-                "_high": F.when(over, F.col("tilt")).otherwise(F.col("_high")),
-            }
+        bounded = (
+            state.join(sums, "_key")
+            .withColumn("_done", done)
+            .withColumns(
+                {
+                    "_low": F.when(over, F.col("_low")).otherwise(F.col("tilt")),
+                    "_high": F.when(over, F.col("tilt")).otherwise(F.col("_high")),
+                }
+            )
         )
-        middle = (F.col("_low") + F.col("_high")) / 2
-        state = cut(bounded.withColumn("tilt", F.when(inside, newton).otherwise(middle)).drop("_tokens", "_slope"))
-    return state.drop("_low", "_high")
+        step = F.when(F.col("_done"), F.col("tilt")).when(inside, newton).otherwise((F.col("_low") + F.col("_high")) / 2)
+        state = cut(bounded.withColumn("tilt", step).drop("_tokens", "_free", "_slope"))
+    return state.drop("_low", "_high", "_done")
 
 
 def _copies(offset, most: int):
@@ -76,23 +102,41 @@ def _copies(offset, most: int):
     return F.greatest(F.lit(0), F.least(F.lit(most), F.floor(rate + F.col("_chance") + offset)))
 
 
+def _raised():
+    """What a document's rate is raised by in all: each part holds for documents up to a size."""
+    return F.aggregate(
+        "raised", F.lit(0.0), lambda total, part: total + F.when(F.col("size") <= part["fits"], part["by"]).otherwise(0.0)
+    )
+
+
 def _offset(sized: DataFrame, sources: DataFrame, most: int) -> DataFrame:
-    """Add ``offset`` to every source: the largest with which whole copies, ``tokens`` in all, stay within the target."""
-    state = sources.withColumns({"offset": F.lit(-1.0), "_step": F.lit(2.0 / OFFSETS), "tokens": F.lit(0).cast("long")})
-    for _ in range(ROUNDS):
-        sums = [
-            F.sum(F.col("size") * _copies(F.col("offset") + i * F.col("_step"), most)).alias(f"_{i}") for i in range(OFFSETS)
-        ]
-        tried = sized.join(sent_along(state), "_key").groupBy("_key").agg(*sums)
-        tokens = F.array(*(f"_{i}" for i in range(OFFSETS)))
-        best = F.greatest(F.lit(1), F.size(F.filter(tokens, lambda x: x <= F.col("target"))))
-        state = cut(
-            state.join(tried, "_key")
-            .withColumns({"offset": F.col("offset") + (best - 1) * F.col("_step"), "tokens": F.element_at(tokens, best)})
-            .withColumn("_step", F.col("_step") / OFFSETS)
-            .select(*state.columns)
-        )
-    return state.drop("_step")
+    """Add ``raised`` to every source: the largest offsets with which whole copies, ``tokens`` in all, stay within the target.
+
+    One more copy of a very long document may be too much and end the search
+    early. What is then missing is made up by the documents that fit into it.
+    """
+    none = F.array().cast("array<struct<fits: double, by: double>>")
+    state = sources.withColumns({"raised": none, "tokens": F.lit(0).cast("long"), "_fits": F.lit(float("inf"))})
+    first, more = -1.0, True
+    while more:
+        state = state.withColumns({"_by": F.lit(first), "_step": F.lit((most - first) / OFFSETS), "_before": F.col("tokens")})
+        for _ in range(ROUNDS):
+            tried = sized.join(sent_along(state), "_key").withColumn("_base", _raised() if first == 0 else F.lit(0.0))
+            by = lambda i: F.when(F.col("size") <= F.col("_fits"), F.col("_by") + i * F.col("_step")).otherwise(0.0)
+            sums = [F.sum(F.col("size") * _copies(F.col("_base") + by(i), most)).alias(f"_{i}") for i in range(OFFSETS)]
+            tokens = F.array(*(f"_{i}" for i in range(OFFSETS)))
+            best = F.greatest(F.lit(1), F.size(F.filter(tokens, lambda x: x <= F.col("target"))))
+            state = cut(
+                state.join(tried.groupBy("_key").agg(*sums), "_key")
+                .withColumns({"_by": F.col("_by") + (best - 1) * F.col("_step"), "tokens": F.element_at(tokens, best)})
+                .withColumn("_step", F.col("_step") / OFFSETS)
+                .select(*state.columns)
+            )
+        part = F.struct(F.col("_fits").alias("fits"), F.col("_by").alias("by"))
+        state = state.withColumns({"raised": F.array_append("raised", part), "_fits": F.col("target") - F.col("tokens")})
+        more = not state.filter((F.col("_fits") > 10 * CLOSE * F.col("target")) & (F.col("tokens") > F.col("_before"))).isEmpty()
+        first = 0.0
+    return state.drop("_fits", "_by", "_step", "_before")
 
 
 def _extras(sized: DataFrame, sources: DataFrame, most: int) -> DataFrame:
@@ -104,7 +148,7 @@ def _extras(sized: DataFrame, sources: DataFrame, most: int) -> DataFrame:
     spare = (
         sized.filter(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         .join(sent_along(sources), "_key")
-        .filter(_copies(F.col("offset"), most) < most)
+        .filter(_copies(_raised(), most) < most)
         .groupBy("_key", F.floor(F.log2("size")), F.pmod(F.xxhash64("doc_id"), F.lit(8)))
         .agg(F.max(F.struct("size", "doc_id")).alias("_spare"))
         .groupBy("_key")
@@ -162,6 +206,6 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int
     return (
         docs.withColumns({"_key": key, "size": size, "_chance": chance})
         .join(sent_along(sources), "_key")
-        .withColumn("copies", (_copies(F.col("offset"), most_copies) + one_more).cast("int"))
-        .drop("_key", "_chance", "unit", "tilt", "offset", "tokens", "extras")
+        .withColumn("copies", (_copies(_raised(), most_copies) + one_more).cast("int"))
+        .drop("_key", "_chance", "unit", "tilt", "raised", "tokens", "extras")
     )
