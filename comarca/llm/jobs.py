@@ -22,6 +22,7 @@ from comarca.llm import (
     quality_rules,
     sharding,
     similar_sets,
+    source_divergence,
 )
 
 
@@ -75,6 +76,11 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar_sets.similar_documents(read_table(spark, base_dir, "documents"))
 
 
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every source differs from the others of its language, and the terms that it stands out by."""
+    return source_divergence.divergence(read_table(spark, base_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most similar vectors of every fiftieth vector, among all of them."""
     vectors = read_table(spark, base_dir, "embeddings")
