@@ -61,6 +61,13 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+def stretches(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The texts that ``data`` holds from each start to its end."""
+    offsets = np.concatenate(([0], np.cumsum(end - start))).astype(np.int32)
+    taken = data[np.repeat(start - offsets[:-1], end - start) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(taken)])
+
+
 def flagged(block: Block, flags: np.ndarray) -> np.ndarray:
     """How many bytes of each text are flagged."""
     total = np.concatenate(([0], np.cumsum(flags)))

@@ -28,7 +28,7 @@ from comarca.llm.lineage import cut
 WHOLE = 1_000_000_000
 #: Bytes that end a term once A-Z are small: ASCII other than a-z.
 SEPARATORS = np.array([b < 0x80 and not 97 <= b <= 122 for b in range(256)])
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 PAIRS_AT_ONCE = 1 << 20
 
 
@@ -57,24 +57,20 @@ def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             other = np.concatenate(([True], row[1:] != row[:-1])) | begins
             first = np.flatnonzero(begins)
             places = np.diff(np.append(first, len(key)))
-            spans = found.start[order[first]], found.end[order[first]]
+            documents = np.add.reduceat(other, first, dtype=np.int64)
+            # Rows of one source one after another compress well when they are shuffled.
+            by_group = np.argsort(group[row[first]], kind="stable")
+            shown = order[first][by_group]
             columns = [
-                lang.take(pa.array(row[first])),
-                strings(hashing.SMALL[block.data], *spans),
-                source.take(pa.array(row[first])),
-                pa.array(places),
-                pa.array(np.add.reduceat(other, first, dtype=np.int64)),
+                lang.take(pa.array(row[first][by_group])),
+                hashing.stretches(hashing.SMALL[block.data], found.start[shown], found.end[shown]),
+                source.take(pa.array(row[first][by_group])),
+                pa.array(places[by_group]),
+                pa.array(documents[by_group]),
             ]
             yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The stretches of ``data`` from each start to its end."""
-    offsets = np.concatenate(([0], np.cumsum(end - start))).astype(np.int32)
-    taken = data[np.repeat(start - offsets[:-1], end - start) + np.arange(offsets[-1])]
-    return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(taken)])
-
-
 def term_rows(documents: DataFrame, least_documents: int) -> DataFrame:
     """Terms in enough documents of their language, with their places in each source that has them, by source.
 
