@@ -23,6 +23,7 @@ from comarca.llm import (
     sharding,
     similar_sets,
     source_divergence,
+    subword_lattice,
 )
 
 
@@ -81,6 +82,13 @@ def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     return source_divergence.divergence(read_table(spark, base_dir, "documents"))
 
 
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document's text is to a model that learns from four fifths of the documents."""
+    fifth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return subword_lattice.likelihood(read_table(spark, base_dir, "documents"), vocabulary, fifth != 1)
+
+
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most similar vectors of every fiftieth vector, among all of them."""
     vectors = read_table(spark, base_dir, "embeddings")

@@ -30,6 +30,8 @@ WHOLE = 1_000_000_000
 SEPARATORS = np.array([b < 0x80 and not 97 <= b <= 122 for b in range(256)])
 BLOCK_BYTES = 3 << 20
 PAIRS_AT_ONCE = 1 << 20
+#: So many sources at most are sent to every task; more are joined by their language.
+MOST_SENT = 200_000
 
 
 def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +197,8 @@ def divergence(documents: DataFrame, least_documents: int = 3, top_terms: int =
         F.first("lang_size").alias("lang_size"),
         F.map_from_entries(F.collect_list(F.struct("source", F.struct("size", "absent")))).alias("known"),
     )
+    if sources.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        by_lang = F.broadcast(by_lang)
     size_of = lambda x: F.col("known")[x["source"]]
     item = lambda x: F.struct(x["source"], share(x["places"], size_of(x)["size"]).alias("p"), size_of(x)["absent"].alias("absent"))
     weighed = kept.join(by_lang, "lang").select("lang", "term", share(F.col("places"), F.col("lang_size")).alias("q"), F.transform("sources", item).alias("path"))
