@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from comarca.llm import hashing
 from comarca.llm.lineage import cut
 
-BLOCK_BYTES = 8 << 20
-LATTICE_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
+LATTICE_BYTES = 1 << 18
 #: A word with this share of all words travels with the job; there cannot be more than 100,000 of them.
 FREQUENT = 1e-5
 WORD_START = "▁"
