@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm import hashing
+from comarca.llm.lineage import cut
 
 WORD_BINS = 1 << 17
 METADATA_BINS = 64
@@ -89,14 +90,15 @@ def chances(logits: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def telling(row: np.ndarray, feature: np.ndarray, target: np.ndarray, features: int, least: float = 4.0) -> np.ndarray:
-    """Which features good and bad rows differ in by ``least`` standard errors; the others would only add noise."""
-    rates, rows = [], []
-    for label in (0, 1):
-        rows.append(max(1, (target == label).sum()))
-        rates.append(np.bincount(feature[target[row] == label], minlength=features) / rows[-1])
-    common = (rates[0] * rows[0] + rates[1] * rows[1]) / sum(rows)
-    error = np.sqrt(common * (1 - common) * (1 / rows[0] + 1 / rows[1]))
+def telling(counts: np.ndarray, rows: np.ndarray, least: float = 4.0) -> np.ndarray:
+    """Which features bad and good rows differ in by ``least`` standard errors; the others would only add noise.
+
+    ``counts`` has, for bad and for good, how many of its ``rows`` have each feature.
+    """
+    rows = np.maximum(1, rows)
+    rates = counts / rows[:, None]
+    common = counts.sum(axis=0) / rows.sum()
+    error = np.sqrt(common * (1 - common) * (1 / rows).sum())
     return np.abs(rates[0] - rates[1]) > least * np.maximum(error, 1e-12)
 
 
@@ -117,14 +119,13 @@ class Views:
         return chances(np.stack((one, other), axis=1), self.judge)
 
 
-def co_train(words: list[np.ndarray], pages: np.ndarray, labels: np.ndarray, rounds: int = 3, sure: float = 0.99) -> Views:
+def co_train(words: list[np.ndarray], pages: np.ndarray, labels: np.ndarray, held: np.ndarray, rounds: int = 3, sure: float = 0.99) -> Views:
     """Fit both views on labelled rows (1 or 0) and on rows without a label (-1) that the other view is sure of.
 
-    A fifth of the labelled rows is held out. On these, each view's logits are
+    On the labelled rows that are ``held`` out, each view's logits are
     calibrated, so that being sure means the same for both, and in the end the
     weights of the two views are fitted.
     """
-    held = (labels >= 0) & (np.arange(len(labels)) % 5 == 0)
     row, feature = np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate([*words, np.zeros(0, np.int64)])
     views = [(row, feature.astype(np.int64), np.ones(len(row))), dense(pages)]
     sizes = (WORD_BINS, pages.shape[1])
@@ -133,7 +134,8 @@ def co_train(words: list[np.ndarray], pages: np.ndarray, labels: np.ndarray, rou
     models: list[Logistic] = []
     row, feature, _ = views[0]
     for _ in range(rounds):
-        told = telling(row, feature, taught[0], WORD_BINS)[feature]
+        counts = np.stack([np.bincount(feature[taught[0][row] == label], minlength=WORD_BINS) for label in (0, 1)])
+        told = telling(counts, np.array([(taught[0] == label).sum() for label in (0, 1)]))[feature]
         views[0] = (row[told], feature[told], np.ones(told.sum()))
         models = [
             Logistic(size, 1e-6).fit(*view, np.maximum(target, 0), (target >= 0).astype(float))
@@ -150,7 +152,7 @@ def co_train(words: list[np.ndarray], pages: np.ndarray, labels: np.ndarray, rou
     return Views(*models, weigh(both[held], labels[held]))
 
 
-def _measured(docs: DataFrame, extra: str) -> DataFrame:
+def _measured(docs: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in hashing.blocks(batch.column("text")):
@@ -158,10 +160,35 @@ def _measured(docs: DataFrame, extra: str) -> DataFrame:
                 text, bins = word_bins(block)
                 words = np.split(bins.astype(np.int32), np.searchsorted(text, np.arange(1, part.num_rows)))
                 pages = page_features(block, [part.column(name).to_pylist() for name in METADATA])
-                arrays = [part.column(extra), pa.array(words, pa.list_(pa.int32())), pa.array(list(pages), pa.list_(pa.float64()))]
-                yield pa.RecordBatch.from_arrays(arrays, [extra, "words", "page"])
+                arrays = [part.column("good"), part.column("held"), pa.array(words, pa.list_(pa.int32())), pa.array(list(pages), pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays(arrays, ["good", "held", "words", "page"])
+
+    return docs.mapInArrow(run, "good int, held boolean, words array<int>, page array<double>")
+
+
+def _telling_words(measured: DataFrame) -> np.ndarray:
+    """Which words tell the labelled rows apart; only a count for each word and label reaches the driver."""
+    taught = measured.filter("good >= 0 and not held")
+    rows, counts = np.zeros(2), np.zeros((2, WORD_BINS))
+    for label, n in taught.groupBy("good").count().collect():
+        rows[label] = n
+    seen = taught.select("good", F.explode("words").alias("word")).groupBy("good", "word").count().toPandas()
+    counts[seen["good"], seen["word"]] = seen["count"]
+    return telling(counts, rows)
+
+
+def _with_words(measured: DataFrame, told: np.ndarray) -> DataFrame:
+    """``measured`` without all other words."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words")
+            kept = told[words.flatten().to_numpy()]
+            ends = np.concatenate(([0], np.cumsum(kept)))[words.offsets.to_numpy() - words.offsets[0].as_py()]
+            left = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.flatten().filter(pa.array(kept)))
+            yield batch.set_column(batch.schema.get_field_index("words"), "words", left)
 
-    return docs.mapInArrow(run, f"{extra} int, words array<int>, page array<double>")
+    return measured.mapInArrow(run, measured.schema)
 
 
 def classify(
@@ -172,8 +199,9 @@ def classify(
     ``labels`` has ``doc_id`` and ``good`` (0 or 1). One view is a document's
     words, the other its metadata and layout. They are fitted on at most
     ``most_labelled`` labelled and ``most_unlabelled`` other documents, picked
-    by hash; that sample alone meets on Spark's driver. All documents are then
-    scored where they are, over their whole texts.
+    by hash. Of that sample, the driver sees the layout and those words that
+    tell good from bad; a fifth of the labels is held out to weigh the views.
+    All documents are then scored where they are, over their whole texts.
 
     Null texts count as empty and null metadata as a value of its own; repeated
     rows score alike. Labels without a document are ignored. Where the sample
@@ -186,13 +214,15 @@ def classify(
     known = known.select("doc_id", F.col("good").cast("int").alias("good")).orderBy(order, "doc_id").limit(most_labelled)
     rest = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(order, "doc_id")
     sample = known.unionByName(rest.limit(most_unlabelled).distinct().withColumn("good", F.lit(-1)))
-    picked = docs.select("doc_id", "text", *METADATA).join(F.broadcast(sample), "doc_id").drop("doc_id")
-    rows = _measured(picked, "good").toArrow()
+    picked = docs.select("doc_id", "text", *METADATA).join(F.broadcast(sample), "doc_id")
+    held = (F.col("good") >= 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
+    measured = cut(_measured(picked.select("text", *METADATA, "good", held.alias("held"))))
+    rows = _with_words(measured, _telling_words(measured)).toArrow()
     good = rows.column("good").to_numpy()
     if not {0, 1} <= {*good.tolist()}:
         return docs.withColumns({"score": F.lit(1.0), "kept": F.lit(True)})
     pages = np.stack(rows.column("page").to_numpy())
-    views = co_train(list(rows.column("words").to_numpy()), pages, good)
+    views = co_train(list(rows.column("words").to_numpy()), pages, good, rows.column("held").to_numpy())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
