@@ -60,9 +60,8 @@ def drop_templates(
     ``leading`` words, with words that hold a digit as variable fields. Lines
     that are equal by then share a template. So do the lines of one leaf whose
     most common words, ``alike`` of all their words, are the same: the other
-    places are variable fields too. A leaf may hold any number of templates;
-    lines without one are counted anew once those of the others are gone, until
-    no more are found. A line of ``long_words`` words or more is a passage that
+    places are variable fields too. A leaf may hold any number of templates,
+    all found in one pass. A line of ``long_words`` words or more is a passage that
     no two texts have by chance, so it goes from the second text on that has it,
     apart from words with a digit. The document with the least ``doc_id`` keeps
     its lines, so a passage is never lost altogether; equal texts count as one
@@ -104,12 +103,7 @@ def drop_templates(
         .filter(F.col("place") >= leading - 1)
         .select("template", "texts", "own", "need", F.xxhash64("leaf", "place", "word").alias("word"))
     )
-    words = cut(words)
-    while not (varied := cut(_varied(words, lines, firsts, least_documents))).isEmpty():
-        often = often.unionByName(varied)
-        words = cut(words.join(sent_along(varied.select("template")), "template", "left_anti"))
-
-    recurring = cut(often)
+    recurring = cut(often.unionByName(_varied(cut(words), lines, firsts, least_documents)))
     dropped = (
         lines.join(sent_along(recurring), "template")
         .filter(F.col("_doc") != F.col("first"))
