@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(for example an HDFS or object-store folder)"
         )
     return root.rstrip("/")
+
+
+def new_run_folder(spark: SparkSession, name: str) -> str:
+    """Where a run without a target of its own keeps its tables: a new folder below ``spark.checkpoint.dir``.
+
+    Only a session that names no such folder gets a temporary one.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="comarca-")
+    return f"{root.rstrip('/')}/{name}-{uuid4().hex}"
