@@ -36,8 +36,9 @@ def _ratio(num: Column, den: Column, scale: float = 100.0) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double") * scale)
 
 
-def _staging(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales_staging(read_table(spark, base_dir, "invoice_lines"))
+def _staging(spark: SparkSession, base_dir: str, *attributes: str) -> DataFrame:
+    """Staging with its keys, dates, measures and those ``attributes`` alone."""
+    return sales_staging(read_table(spark, base_dir, "invoice_lines"), attributes)
 
 
 def gross_margin(staging: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def gross_margin(staging: DataFrame) -> DataFrame:
 
 def gross_margin_by_supplier_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales, cost and gross margin per supplier and month, invoices less returns."""
-    return gross_margin(_staging(spark, base_dir))
+    return gross_margin(_staging(spark, base_dir, "supplier"))
 
 
 def return_rate(staging: DataFrame) -> DataFrame:
@@ -81,14 +82,15 @@ def cohort_retention(staging: DataFrame) -> DataFrame:
         .distinct()
     )
     with_cohort = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_code")))
-    sizes = with_cohort.groupBy("cohort_month").agg(F.countDistinct("customer_code").alias("cohort_size"))
     active = (
         with_cohort.groupBy(
             "cohort_month",
             F.months_between("month", "cohort_month").cast("int").alias("months_after"),
         ).agg(F.count(F.lit(1)).alias("active"))
     )
-    return active.join(sizes, "cohort_month").select(
+    # Everyone in a cohort buys in its first month.
+    first = F.max(F.when(F.col("months_after") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", first).select(
         "cohort_month", "months_after", "active", "cohort_size",
         (F.col("active") / F.col("cohort_size")).alias("retention"),
     )
@@ -118,7 +120,7 @@ def yoy_growth(staging: DataFrame) -> DataFrame:
 
 def sales_yoy_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales per category and month against the same month one year earlier."""
-    return yoy_growth(_staging(spark, base_dir))
+    return yoy_growth(_staging(spark, base_dir, "category"))
 
 
 def monthly_seller_net(staging: DataFrame) -> DataFrame:
@@ -159,7 +161,7 @@ def per_working_day(staging: DataFrame, calendar: DataFrame) -> DataFrame:
 def sales_per_working_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each seller's monthly net sales divided by the month's working days."""
     lines = read_table(spark, base_dir, "invoice_lines")
-    return per_working_day(sales_staging(lines), calendar_from_sales(lines))
+    return per_working_day(sales_staging(lines, []), calendar_from_sales(lines))
 
 
 def top_products(staging: DataFrame, zones: DataFrame, top_n: int = 10) -> DataFrame:

@@ -114,6 +114,35 @@ def presale_kpis(spark: SparkSession, base_dir: str, fi: dt.date = WINDOW[0], ff
     return headline(daily_board(*_inputs(spark, base_dir), fi, ff))
 
 
+BOARD_SUMS = ["planned", "served", "orders", "on_route_orders", "off_route_orders", "pending", "value_total", "exchange_total"]
+
+
+def board_totals(board: DataFrame) -> DataFrame:
+    """Totals of the daily board: one row per day, and one without a day for all of them.
+
+    An empty row joins the board first, so that even an empty board has its total.
+    """
+    nothing = board.sparkSession.range(1).select(
+        F.lit(None).cast("date").alias("visit_date"), F.lit(0).alias("zones"), *[F.lit(0).cast(board.schema[c].dataType).alias(c) for c in BOARD_SUMS])
+    rows = board.select("visit_date", F.lit(1).alias("zones"), *BOARD_SUMS).unionByName(nothing)
+    sums = rows.rollup("visit_date").agg(
+        *[F.sum(c).cast(MONEY if c.endswith("total") else "bigint").alias(c) for c in ("zones", *BOARD_SUMS)],
+        F.grouping("visit_date").alias("whole"),
+    ).where((F.col("whole") == 1) | F.col("visit_date").isNotNull())
+    return sums.select(
+        "visit_date", "zones", "planned", "served",
+        F.when(F.col("planned") > 0, F.col("served") / F.col("planned") * 100).otherwise(0.0).alias("coverage"),
+        "orders",
+        F.when(F.col("orders") > 0, F.col("value_total").cast("double") / F.col("orders")).otherwise(0.0).alias("avg_ticket"),
+        "value_total", "exchange_total", "on_route_orders", "off_route_orders", "pending",
+    )
+
+
+def presale_board_totals(spark: SparkSession, base_dir: str, fi: dt.date = WINDOW[0], ff: dt.date = WINDOW[1]) -> DataFrame:
+    """Day totals and the grand total of the presale board for a visit-date window."""
+    return board_totals(daily_board(*_inputs(spark, base_dir), fi, ff))
+
+
 def weekly_coverage(board: DataFrame) -> DataFrame:
     out = board.groupBy("zone_code", F.trunc("visit_date", "week").alias("week_start")).agg(
         F.sum("planned").cast("bigint").alias("planned"),

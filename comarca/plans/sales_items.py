@@ -67,5 +67,5 @@ def move_to_fact(spark: SparkSession, staged: DataFrame, root: str) -> dict[str,
 def sales_items_fact_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Move the sales staging table into the fact below ``root`` (by default a new folder) and return the fact."""
     root = root or new_run_folder(spark, "sales-items")
-    move_to_fact(spark, sales_staging(read_table(spark, base_dir, "invoice_lines")), root)
+    move_to_fact(spark, sales_staging(read_table(spark, base_dir, "invoice_lines"), ["warehouse_code"]), root)
     return spark.read.parquet(f"{root}/fact").select(*FACT_COLUMNS)

@@ -19,6 +19,8 @@ most one entry per file, so it is bounded by the number of files, not rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,14 +80,14 @@ def file_order(lines: DataFrame) -> DataFrame:
     )
 
 
-def group_file_lines(clean: DataFrame) -> DataFrame:
-    """One row per (source_file, key): summed measures (null as 0), first non-null attributes.
+def group_file_lines(clean: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """One row per (source_file, key): summed measures (null as 0), first non-null sale date and ``attributes``.
 
     Adds ``rows`` (lines in the group) and ``kept`` (key complete and a sale date).
     """
     g = clean.groupBy("source_file", *KEY).agg(
         *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(m) for m in MEASURES],
-        *[first_by_line(c).alias(c) for c in ATTRIBUTES],
+        *[first_by_line(c).alias(c) for c in dict.fromkeys(["sale_date", *attributes])],
         F.count(F.lit(1)).alias("rows"),
     )
     kept = F.lit(True)
@@ -113,9 +115,6 @@ def _classify(state: Column, x: Column) -> Column:
     )
 
 
-PAYLOAD = ["sale_date", *MEASURES, *[a for a in ATTRIBUTES if a != "sale_date"]]
-
-
 def _action(x: Column, action: Column) -> Column:
     """What the fold records for one group: its file, its classification, its date and line count."""
     return F.struct(x["source_file"].alias("source_file"), action.alias("action"),
@@ -131,18 +130,20 @@ def replay(groups: DataFrame, files: DataFrame, stored: DataFrame | None = None)
     ``actions`` (array of (source_file, action) for each of the key's groups).
     ``stored`` (rows of a staging table) seeds the fold: its rows sort before
     every file, so resuming from a stored table equals replaying from scratch.
-    Seeded keys report no action for the stored row itself.
+    Seeded keys report no action for the stored row itself. Only attributes
+    that ``groups`` carry go through the fold.
     """
+    payload = ["sale_date", *MEASURES, *[a for a in ATTRIBUTES if a != "sale_date" and a in groups.columns]]
     entries = (
         groups.where("kept")
         .join(files.select("source_file", "file_loaded_at"), "source_file")
-        .select(*KEY, F.struct("file_loaded_at", "source_file", *PAYLOAD, "rows").alias("g"), F.lit(False).alias("seed"))
+        .select(*KEY, F.struct("file_loaded_at", "source_file", *payload, "rows").alias("g"), F.lit(False).alias("seed"))
     )
     if stored is not None:
         seeds = stored.select(
             *KEY,
             F.struct(F.lit(STORED_INSTANT).cast("timestamp_ntz").alias("file_loaded_at"), "source_file",
-                     *[F.col(c).cast(entries.schema["g"].dataType[c].dataType).alias(c) for c in PAYLOAD],
+                     *[F.col(c).cast(entries.schema["g"].dataType[c].dataType).alias(c) for c in payload],
                      F.lit(0).cast("long").alias("rows")).alias("g"),
             F.lit(True).alias("seed"),
         )
@@ -168,19 +169,19 @@ def replay(groups: DataFrame, files: DataFrame, stored: DataFrame | None = None)
 
 
 def staging_from_replay(replayed: DataFrame) -> DataFrame:
+    carried = replayed.schema["state"].dataType.names
     return replayed.select(
-        *KEY,
-        F.lit(1).alias("line_no"),
-        "state.sale_date", "state.quantity", "state.net_value", "state.cost",
-        "state.customer_name", "state.seller_name", "state.product_desc", "state.supplier",
-        "state.category", "state.warehouse_code", "state.source_file",
-    )
+        *KEY, F.lit(1).alias("line_no"), *[f"state.{c}" for c in OUTPUT if c in carried])
+
 
+def sales_staging(invoice_lines: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """The staging table the sales file load builds from ``invoice_lines`` (one row per key).
 
-def sales_staging(invoice_lines: DataFrame) -> DataFrame:
-    """The staging table the sales file load builds from ``invoice_lines`` (one row per key)."""
+    Callers that need few descriptive columns name them in ``attributes``; the
+    others are then neither read nor shuffled.
+    """
     clean = clean_sales_lines(invoice_lines)
-    replayed = replay(group_file_lines(clean), file_order(invoice_lines))
+    replayed = replay(group_file_lines(clean, attributes), file_order(invoice_lines))
     return staging_from_replay(replayed)
 
 

@@ -324,19 +324,23 @@ def duplicate_merge_decisions(lines: DataFrame, max_share: float = 1.0) -> DataF
     return per_file.withColumn("share", share).withColumn("merge", share < F.lit(max_share))
 
 
-def merge_duplicates(lines: DataFrame, max_share: float = 1.0) -> DataFrame:
-    """Kept rows: one per key (largest net value, then highest line id) in files whose share is small."""
+def merge_duplicates(lines: DataFrame, max_share: float = 1.0, extra: list[str] = ()) -> DataFrame:
+    """Kept rows: one per key (largest net value, then highest line id) in files whose share is small.
+
+    ``extra`` names further columns to carry along.
+    """
     decisions = duplicate_merge_decisions(lines, max_share).select("source_file", "merge")
-    rows = lines.select(*MERGE_COLUMNS).join(decisions, "source_file")
-    others = [c for c in MERGE_COLUMNS if c not in ("net_value", "line_id")]
+    columns = [*MERGE_COLUMNS, *extra]
+    rows = lines.select(*columns).join(decisions, "source_file")
+    others = [c for c in columns if c not in ("net_value", "line_id")]
     best = (
         rows.where("merge")
         .groupBy("source_file", *DUP_KEY)
         .agg(F.max(F.struct("net_value", "line_id", *[c for c in others if c not in DUP_KEY and c != "source_file"])).alias("w"))
         .select("source_file", *DUP_KEY, "w.*")
-        .select(*MERGE_COLUMNS)
+        .select(*columns)
     )
-    return best.unionByName(rows.where(~F.col("merge")).select(*MERGE_COLUMNS))
+    return best.unionByName(rows.where(~F.col("merge")).select(*columns))
 
 
 def staging_duplicate_merge(spark: SparkSession, base_dir: str, max_share: float = 1.0) -> DataFrame:
