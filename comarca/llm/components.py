@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from comarca.llm.lineage import cut
 
+#: So many edges at most are kept in one partition, where Spark needs no shuffles to bring them together.
+FEW_EDGES = 200_000
+
 
 def _point_to_least(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Move the edges of every node to its least neighbour: those to larger nodes, or those to smaller ones."""
@@ -41,6 +44,8 @@ def components(edges: DataFrame) -> DataFrame:
     edges = cut(edges.select("high", "low").distinct())
     before, now = None, state(edges)
     while now != before:
+        if now[0] <= FEW_EDGES:
+            edges = edges.coalesce(1)
         edges = cut(_point_to_least(_point_to_least(edges, both_ways=True), both_ways=False))
         before, now = now, state(edges)
     tied = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
