@@ -1,16 +1,9 @@
-"""Numbering rows within groups without putting a whole group in one task.
+"""Numbering rows, and running totals, without putting a whole group in one task.
 
 ``row_number().over(Window.partitionBy(g).orderBy(o))`` sends every row of a
-group to one task. :func:`number_within_groups` gives the same numbers by
-cutting the global order (g, o) into buckets: rows are numbered inside each
-(bucket, group), and shifted by the number of rows the group has in earlier
-buckets, read from a small table with one count per (bucket, group). A large
-group spans several buckets, so several tasks share it.
-
-Bucket bounds are sort keys taken from a sample chosen by a hash of the key
-(the same rows every time), so a row's bucket is a pure function of the row:
-every evaluation of the plan, and every task retry, agrees. Only the sample
-(about 20 keys per bucket) reaches the driver.
+group to one task. Here, rows are summed up per group and leading sort columns
+first. That small table says how much comes before each of these parts, and
+only the rows of one part are put in order together.
 """
 
 from __future__ import annotations
@@ -18,89 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_BUCKET = 20
-
-
-def _bounds(df: DataFrame, cols: list[str], buckets: int) -> list:
-    total = df.count()
-    if total == 0 or buckets <= 1:
-        return []
-    step = max(1, total // (buckets * SAMPLE_PER_BUCKET))
-    picked = F.pmod(F.xxhash64(*cols), F.lit(step)) == 0
-    sample = df.where(picked).select(*cols).orderBy(*[F.col(c).asc_nulls_first() for c in cols]).collect()
-    if not sample:
-        return []
-    bounds = []
-    for i in range(1, buckets):
-        row = tuple(sample[min(len(sample) - 1, i * len(sample) // buckets)])
-        if not bounds or row != bounds[-1]:
-            bounds.append(row)
-    return bounds
-
-
-def _after(cols: list[str], bound: tuple, types: dict) -> F.Column:
-    """Row key > bound, comparing (cols) as one struct: lexicographic, nulls first, like the sort."""
-    key = F.struct(*[F.col(c) for c in cols])
-    lit = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(cols, bound)])
-    return key > lit
-
-
-MAX_BUCKETS = 128
-
-
-def bucket_of(cols: list[str], bounds: list[tuple], types: dict) -> F.Column:
-    """Number of bounds below the row's key, as a balanced tree of comparisons (log2 of the bounds per row)."""
-    def tree(lo: int, hi: int) -> F.Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_after(cols, bounds[mid], types), tree(mid + 1, hi)).otherwise(tree(lo, mid))
-
-    return tree(0, len(bounds))
-
-
-def number_within_groups(df: DataFrame, groups: list[str], order: list[str], name: str = "rn",
-                         buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, … within each group of ``groups`` by ``order`` (ascending, nulls first).
-
-    ``order`` must make the order total within a group. Null group values form
-    their own groups.
-    """
-    spark = df.sparkSession
-    n = buckets or min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cols = [*groups, *order]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    keyed = df.withColumn("_bucket", bucket_of(cols, _bounds(df, cols, n), types))
-    counts = keyed.groupBy("_bucket", *groups).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    local = Window.partitionBy("_bucket", *groups).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = keyed.withColumn("_local", F.row_number().over(local))
-    keys = ["_bucket", *groups]
-    joined = numbered.join(offsets, [numbered[k].eqNullSafe(offsets[k]) for k in keys])
-    return joined.select(
-        *[numbered[c] for c in df.columns],
-        (F.col("_off") + F.col("_local")).cast("int").alias(name),
-    )
-
 
-def running_total(df: DataFrame, order: list[str], value: str, name: str = "before",
-                  buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over all rows that come earlier in the global ``order``.
+def running_total(df: DataFrame, order: list[str], value: str, name: str = "before", groups: list[str] = ()) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows of the same ``groups`` that come earlier in ``order``.
 
-    ``order`` must be a total order (ascending, nulls first). The order is cut
-    into buckets with deterministic bounds; each bucket gets the total of all
-    earlier buckets from a table with one row per bucket, and rows add the
-    running sum inside their own bucket. No task holds more than one bucket.
+    ``order`` (ascending, nulls first) must make the order total within a group. Null group values form their own
+    groups.
     """
-    spark = df.sparkSession
-    n = buckets or min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    keyed = df.withColumn("_bucket", bucket_of(order, _bounds(df, order, n), types))
-    totals = keyed.groupBy("_bucket").agg(F.sum(value).alias("_t"))
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier_buckets), F.lit(0))).drop("_t")
-    inside = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = keyed.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-    return local.join(offsets, "_bucket").select(*df.columns, (F.col("_off") + F.col("_local")).alias(name))
+    part, last = [*groups, *order[:-1]], order[-1]
+    earlier = Window.partitionBy(*groups).orderBy(*(order[:-1] or [F.lit(0)])).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(*part).agg(F.sum(value).alias("_sum"))
+    offsets = offsets.select(*part, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*part).orderBy(last).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    joined = local.join(offsets, [local[c].eqNullSafe(offsets[c]) for c in part])
+    return joined.select(*[local[c] for c in df.columns], (F.col("_offset") + F.col("_local")).alias(name))
+
+
+def number_within_groups(df: DataFrame, groups: list[str], order: list[str], name: str = "rn") -> DataFrame:
+    """Add ``name`` = 1, 2, … within each group of ``groups`` by ``order``, under the terms of ``running_total``."""
+    before = running_total(df.withColumn("_one", F.lit(1)), order, "_one", "_before", groups)
+    return before.select(*df.columns, (F.col("_before") + 1).cast("int").alias(name))

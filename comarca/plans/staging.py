@@ -9,7 +9,12 @@ file is the first delivery.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -272,13 +277,20 @@ def duplicates_by_date_supplier(spark: SparkSession, base_dir: str, year: int =
 def checksums(lines: DataFrame) -> DataFrame:
     """Per file: line count and MD5 of its ascending line ids joined by commas.
 
-    MD5 is a sequential digest, so each file's ids meet in one task; a file
-    is one export, bounded by the size of a monthly delivery.
+    MD5 is sequential, so a file's ids run through one task; they are fed to
+    the digest as they come and never held together.
     """
-    return lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.md5(F.array_join(F.array_sort(F.collect_list("line_id")).cast("array<string>"), ",")).alias("checksum"),
-    )
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for source_file, ids in groupby(rows, itemgetter(0)):
+            md5, n = hashlib.md5(usedforsecurity=False), 0
+            for n, (_, line_id) in enumerate(ids, 1):
+                md5.update(f"{',' if n > 1 else ''}{line_id}".encode())
+            yield pa.RecordBatch.from_pydict({"source_file": pa.array([source_file], pa.string()), "lines": [n], "checksum": [md5.hexdigest()]})
+
+    ids = lines.select("source_file", "line_id").repartition("source_file").sortWithinPartitions("source_file", "line_id")
+    return ids.mapInArrow(digest, "source_file string, lines long, checksum string")
 
 
 def table_checksum(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,8 +363,8 @@ def staging_duplicate_merge(spark: SparkSession, base_dir: str, max_share: float
 def line_numbers(lines: DataFrame) -> DataFrame:
     """Line number per document (invoice, type), by product, quantity and line id.
 
-    Numbered with a range partitioning, so a document with very many lines is
-    spread over several tasks instead of sorted in one.
+    Only lines of one product and quantity are put in order together, so a
+    document with very many lines is spread over several tasks.
     """
     order = ["product_code", "quantity", "line_id"]
     numbered = number_within_groups(

@@ -13,7 +13,7 @@ def test_numbering_matches_row_number_with_a_hot_group(spark):
     rows = [("hot", i % 13 if i % 17 else None, i) for i in range(3000)]
     rows += [(None, 1, 5000 + i) for i in range(40)] + [(f"g{i % 50}", i % 3, 9000 + i) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, o int, id int")
-    got = number_within_groups(df, ["g"], ["o", "id"], "rn", buckets=8)
+    got = number_within_groups(df, ["g"], ["o", "id"], "rn")
     w = Window.partitionBy("g").orderBy(F.col("o").asc_nulls_first(), F.col("id").asc_nulls_first())
     want = df.withColumn("rn2", F.row_number().over(w))
     j = got.join(want, "id")
