@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,8 @@ NOTICES = {
     "licensed under a creative commons attribution": "cc-by",
     "this work is dedicated to the public domain": "public-domain",
 }
+#: Words that tell one license from another. A notice has to have its own as they are; edits may fall elsewhere.
+TELLING = frozenset("apache version 2 0 mit bsd mozilla gnu lesser general creative commons attribution domain".split())
 #: One edit (a character changed, added or left out) for so many characters of a notice.
 CHARACTERS_PER_ERROR = 12
 
@@ -51,6 +54,7 @@ class Notice(NamedTuple):
     label: str
     most_errors: int
     pattern: object
+    telling: frozenset
 
 
 class Seeds:
@@ -64,7 +68,7 @@ class Seeds:
         by_piece: dict[str, list[tuple[Notice, int]]] = {}
         for text, label in notices.items():
             errors = len(text) // CHARACTERS_PER_ERROR
-            notice = Notice(text, label, errors, regex.compile(f"(?b)(?:{regex.escape(text)}){{e<={errors}}}"))
+            notice = Notice(text, label, errors, regex.compile(f"(?b)(?:{regex.escape(text)}){{e<={errors}}}"), TELLING & {*text.split()})
             cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 by_piece.setdefault(text[start:end], []).append((notice, end))
@@ -88,24 +92,36 @@ class Seeds:
             yield from own
 
 
+def places_of_blanks(characters: np.ndarray) -> Callable[[int], int]:
+    """Tells how many blanks stand before a place, without counting them anew."""
+    blanks = np.flatnonzero(characters == 32)
+    return lambda at: int(np.searchsorted(blanks, at))
+
+
 def find(text: str | None, seeds: Seeds) -> tuple[int, list[dict]]:
     """The number of words, and the phrases and notices of a text with the words they span."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
     line = b" " + b" ".join(words) + b" "
+    word_at = places_of_blanks(np.frombuffer(line, np.uint8))
     found = []
     for phrase, label in PHRASES.items():
         sought = f" {phrase} ".encode()
         at = line.find(sought)
         while at >= 0:
-            first = line.count(b" ", 0, at)
+            first = word_at(at)
             found.append(dict(label=label, first_word=first, last_word=first + phrase.count(" "), errors=None, score=1.0))
             at = line.find(sought, at + 1)
     plain = line.decode("utf-8", "replace")
-    for notice, start, stop in seeds.windows(plain):
+    windows = list(seeds.windows(plain))
+    if windows:
+        word_at = places_of_blanks(np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), np.uint32))
+    for notice, start, stop in windows:
         for match in notice.pattern.finditer(plain, start, stop):
+            first = word_at(match.start() + (plain[match.start()] == " ")) - 1
+            last = word_at(match.end() - (plain[match.end() - 1] == " ")) - 1
+            if not notice.telling <= {word.decode("utf-8", "replace") for word in words[first : last + 1]}:
+                continue
             errors = sum(match.fuzzy_counts)
-            first = plain.count(" ", 0, match.start() + (plain[match.start()] == " ")) - 1
-            last = plain.count(" ", 0, match.end() - (plain[match.end() - 1] == " ")) - 1
             score = 1 - errors / len(notice.text)
             found.append(dict(label=notice.label, first_word=first, last_word=last, errors=errors, score=score))
     return len(words), found
@@ -118,7 +134,8 @@ def scan(docs: DataFrame) -> DataFrame:
     letters. ``PHRASES`` count wherever they stand, with null ``errors``.
     ``NOTICES`` may have one edit per twelve characters: cut into one piece more
     than that, at least one piece is found as it is, and the ``regex`` library
-    matches the whole notice around it. Each has the first and last word it
+    matches the whole notice around it. Words in ``TELLING`` must stand as they
+    are, or one license would pass for another. Each has the first and last word it
     spans and a score from 0 to 1, its share of unedited characters.
 
     Null and empty texts have no words and no notices. Repeated rows come back
