@@ -12,7 +12,7 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "date": r"(?<![\d-])(?:1[789]|20)\d\d-\d\d-\d\d(?![\d-])",
     "address": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)",
-    "phone": r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+1[ .-]?\(?\d{3}\)?|\(\d{3}\))[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "card": r"(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-])",
     "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9A-Fa-f]{32,64}|(?<=password=)[!-~]{6,64})(?!\w)",
@@ -75,6 +75,27 @@ def _respelled(text: Column, classes: list[tuple[str, str]], key: str, kind: str
     )
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _in_format(digits: Column, text: Column) -> Column:
+    """``digits`` at the places that digits have in ``text``, so that one number is one, however it is written."""
+
+    def put(done: Column, character: Column) -> Column:
+        free = character.between("0", "9")
+        return F.struct(
+            F.concat(done["text"], F.when(free, F.substr(done["left"], F.lit(1), F.lit(1))).otherwise(character)).alias("text"),
+            F.when(free, F.substr(done["left"], F.lit(2))).otherwise(done["left"]).alias("left"),
+        )
+
+    return F.aggregate(F.split(text, ""), F.struct(F.lit("").alias("text"), digits.alias("left")), put, lambda done: done["text"])
+
+
+def _number(text: Column, key: str, kind: str) -> Column:
+    return _in_format(_respelled(_digits(text), [("0", "9")], key, kind), text)
+
+
 def _checksum(digits: Column) -> Column:
     """The sum of a card number's digits, every second from the right doubled and its digits added up."""
 
@@ -88,11 +109,10 @@ def _checksum(digits: Column) -> Column:
 
 def _card(text: Column, key: str) -> Column:
     """A card number whose last digit is right again; a number without a valid one is none and stays."""
-    digits = F.regexp_replace(text, "[^0-9]", "")
-    payload = F.substr(text, F.lit(1), F.length(text) - 1)
-    new = _respelled(payload, [("0", "9")], key, "card")
-    open_sum = _checksum(F.concat(F.regexp_replace(new, "[^0-9]", ""), F.lit("0")))
-    return F.when(_checksum(digits) % 10 == 0, F.concat(new, F.pmod(-open_sum, F.lit(10)))).otherwise(text)
+    digits = _digits(text)
+    new = _respelled(F.substr(digits, F.lit(1), F.length(digits) - 1), [("0", "9")], key, "card")
+    last = F.pmod(-_checksum(F.concat(new, F.lit("0"))), F.lit(10))
+    return F.when(_checksum(digits) % 10 == 0, _in_format(F.concat(new, last), text)).otherwise(text)
 
 
 def _address(text: Column, key: str) -> Column:
@@ -115,12 +135,13 @@ def pseudonym(text: Column, key: str) -> Column:
     is_a = lambda kind: text.rlike(f"^(?:{PATTERNS[kind]})$")
     letters = [("0", "9"), ("a", "z"), ("A", "Z")]
     name = _respelled(F.substring_index(text, "@", 1), letters, key, "email")
+    country = F.regexp_extract(text, r"^(\+1)?", 0)
     return (
         F.when(is_a("email"), F.concat(name, F.lit("@"), F.substring_index(text, "@", -1)))
         .when(is_a("date"), _date(text, key))
         .when(is_a("address"), _address(text, key))
-        .when(is_a("phone"), F.concat(F.lit("+1"), _respelled(F.substr(text, F.lit(3)), [("0", "9")], key, "phone")))
-        .when(is_a("identity"), _respelled(text, [("0", "9")], key, "identity"))
+        .when(is_a("phone"), F.concat(country, _number(F.substr(text, F.length(country) + 1), key, "phone")))
+        .when(is_a("identity"), _number(text, key, "identity"))
         .when(is_a("card"), _card(text, key))
         .when(text.rlike("^[0-9A-Fa-f]+$"), _respelled(text, [("0", "9"), ("a", "f"), ("A", "F")], key, "secret"))
         .otherwise(_respelled(text, letters, key, "secret"))
@@ -132,8 +153,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     Values are validated: dates and network addresses must exist, card numbers
     must have a right check digit, and so have their pseudonyms. A value gets
-    the same pseudonym wherever it stands, under one secret ``key``; without the
-    key it cannot be traced back. Adds ``replaced``, the number of values found
+    the same pseudonym wherever it stands, under one secret ``key``, numbers also
+    if they are written with other blanks or dashes; without the key it cannot be
+    traced back. The domain of an e-mail address stays as it is. Adds ``replaced``, the number of values found
     (any such column is replaced).
 
     Null texts stay null and empty ones empty, with 0 found. Documents are
