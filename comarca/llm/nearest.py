@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from comarca.llm.lineage import cut
 
-#: Queries and rows that are compared with each other at once.
-BLOCK_QUERIES = 1_000
+#: Rows that a task holds at once, and queries that it compares with them at once.
 BLOCK_ROWS = 20_000
+BLOCK_QUERIES = 50
 
 
 def _matrix(column: pa.Array, width: int = 0) -> np.ndarray:
@@ -33,16 +33,38 @@ def _products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return one.astype(np.int64) @ other.astype(np.int64).T
 
 
+def _best(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best of ``rows`` for each query, as ``query_id``, ``vec_id`` and ``score``."""
+    vec_id, vector = rows.column("vec_id").to_numpy(), _matrix(rows.column("vector").combine_chunks())
+    for at in range(0, len(queries), BLOCK_QUERIES):
+        part = queries.slice(at, BLOCK_QUERIES)
+        query_id = part.column("vec_id").to_numpy()
+        score = _products(_matrix(part.column("vector").combine_chunks()), vector)
+        own = query_id[:, None] == vec_id
+        score[own] = np.iinfo(np.int64).min
+        least = np.partition(score, -min(k, len(vec_id)), axis=1)[:, -min(k, len(vec_id))]
+        one, other = np.nonzero((score >= least[:, None]) & ~own)
+        order = np.lexsort((vec_id[other], -score[one, other], one))
+        one, other = one[order], other[order]
+        kept = np.arange(len(one)) - np.searchsorted(one, one) < k
+        one, other = one[kept], other[kept]
+        arrays = [pa.array(found) for found in (query_id[one], vec_id[other], score[one, other])]
+        yield pa.RecordBatch.from_arrays(arrays, ["query_id", "vec_id", "score"])
+
+
 def most_similar(vectors: DataFrame, queries: str, k: int = 5, cells: int = 16, scale: int = 256) -> DataFrame:
     """The ``k`` rows with the largest inner product for every row that the condition ``queries`` picks.
 
     Components become whole numbers, ``floor(scale * x)``. Pivots (a sample of
-    ``cells`` queries) split the queries into Voronoi cells. For a query at
-    distance ``d`` from its pivot, a row's score lies within ``d`` times the
-    row's length of its product with the pivot. Each cell's radius and the
-    ``k + 1`` best lower bounds of any rows thus give a score that every query
-    of the cell reaches; only rows whose upper bound comes up to it are sent to
-    the cell, in blocks, and are compared there in full.
+    ``cells`` queries) split all rows, queries among them, into Voronoi cells.
+    A row at distance ``d`` from its pivot scores within ``d`` times the query's
+    length of what the pivot scores. The summary of a cell holds its radius, its
+    longest row and the distance within which ``k + 1`` rows lie. From these
+    follow a score that a query reaches for certain, and the cells that cannot
+    come up to it. The query is copied to all other cells and compared there in
+    full; rows are shuffled once and never copied. Cells of more than an even
+    share of the rows are divided. Where vectors have no groups, few cells can be
+    left out, and what travels is the queries, the smaller side.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the
     smaller ``vec_id``. Vectors that are null or hold null or non-finite
@@ -56,95 +78,89 @@ def most_similar(vectors: DataFrame, queries: str, k: int = 5, cells: int = 16,
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     fine_rows = vectors.filter(fine).select("vec_id", whole.alias("vector"), F.expr(queries).alias("asks"))
     rows = cut(fine_rows.groupBy("vec_id", "vector").agg(F.bool_or("asks").alias("asks")))
-    asking = rows.filter("asks")
-    chosen = asking.orderBy(F.xxhash64("vec_id")).limit(cells).select("vector").toPandas()["vector"]
+    chosen = rows.filter("asks").orderBy(F.xxhash64("vec_id")).limit(cells).select("vector").toPandas()["vector"]
     if chosen.empty:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = _matrix(pa.array(chosen, pa.list_(pa.float64())))
 
-    def lengthened(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def measured(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors' products with the pivots, their squared lengths, and those of the pivots."""
         found = _matrix(batch.column("vector"), pivots.shape[1])
-        return found, np.pad(pivots, ((0, 0), (0, found.shape[1] - pivots.shape[1])))
+        return found[:, : pivots.shape[1]] @ pivots.T, (found**2).sum(1), (pivots**2).sum(1)
 
-    def nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found, centres = lengthened(batch)
-                apart = np.maximum(0, (found**2).sum(1)[:, None] - 2 * found @ centres.T + (centres**2).sum(1))
+                products, squares, pivot_squares = measured(batch)
+                apart = np.maximum(0, squares[:, None] - 2 * products + pivot_squares)
                 cell = apart.argmin(1)
                 distance = np.sqrt(apart[np.arange(len(cell)), cell]) * (1 + 1e-9) + 1e-3
-                arrays = [pa.array(cell, pa.int32()), batch.column("vec_id"), batch.column("vector"), pa.array(distance)]
-                yield pa.RecordBatch.from_arrays(arrays, ["cell", "query_id", "query", "distance"])
-
-    placed = cut(asking.mapInArrow(nearest, "cell int, query_id long, query array<double>, distance double"))
-    radius, parts = np.full(len(pivots), -1.0), np.ones(len(pivots), np.int64)
-    for row in placed.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).collect():
-        radius[row["cell"]] = row["radius"]
-        parts[row["cell"]] = -(-row["n"] // BLOCK_QUERIES)
-
-    def bounds(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        found, centres = lengthened(batch)
-        middle, spread = found @ centres.T, np.sqrt((found**2).sum(1))[:, None] * radius
-        return middle - spread, middle + spread
-
-    def best_lower(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((0, len(pivots)), -np.inf)
-        for batch in batches:
-            if batch.num_rows:
-                best = -np.sort(-np.concatenate((best, bounds(batch)[0])), axis=0)[: k + 1]
-        cell, bound = np.tile(np.arange(len(pivots)), len(best)), best.ravel()
-        yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int32()), pa.array(bound)], ["cell", "bound"])
-
-    reached = np.full(len(pivots), -np.inf)
-    best = Window.partitionBy("cell").orderBy(F.desc("bound"))
-    lower = rows.mapInArrow(best_lower, "cell int, bound double").withColumn("place", F.row_number().over(best))
-    for row in lower.filter(F.col("place") == k + 1).collect():
-        reached[row["cell"]] = row["bound"]
+                arrays = [pa.array(cell, pa.int32()), pa.array(distance), pa.array(np.sqrt(squares))]
+                yield pa.RecordBatch.from_arrays([*arrays, *batch.columns], ["cell", "distance", "length", *batch.schema.names])
+
+    kinds = "cell int, distance double, length double, vec_id long, vector array<double>, asks boolean"
+    placed = cut(rows.mapInArrow(place, kinds))
+    count, radius, longest = (np.zeros(len(pivots)) for _ in range(3))
+    sums = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("r"), F.max("length").alias("l"))
+    for row in sums.collect():
+        count[row["cell"]], radius[row["cell"]], longest[row["cell"]] = row["n"], row["r"], row["l"]
+    # An id may have several vectors; it counts with its farthest one.
+    ids = placed.groupBy("cell", "vec_id").agg(F.max("distance").alias("distance"))
+    near = np.full(len(pivots), np.inf)
+    nearest = ids.withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("distance")))
+    for row in nearest.filter(F.col("place") <= k + 1).collect():
+        if row["place"] == k + 1:
+            near[row["cell"]] = row["distance"]
+    share = min(BLOCK_ROWS, -(-int(count.sum()) // len(pivots)))
+    parts = np.maximum(1, -(-count // share)).astype(int)
+    first = np.cumsum(parts) - parts
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                upper = bounds(batch)[1]
-                cell, row = np.nonzero(((upper >= reached - 1) & (radius >= 0)).T)
-                part = batch.take(pa.array(row))
-                arrays = [pa.array(cell, pa.int32()), part.column("vec_id"), part.column("vector")]
-                yield pa.RecordBatch.from_arrays(arrays, ["cell", "vec_id", "vector"])
-
-    part = F.element_at(F.lit(parts.tolist()), F.col("cell") + 1)
-    blocks = F.lit(-(-rows.count() // BLOCK_ROWS))
-    asked = placed.withColumn("part", F.pmod(F.xxhash64("query_id"), part)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+                products, squares, _ = measured(batch)
+                length = np.sqrt(squares)[:, None]
+                reached = np.where(near < np.inf, products - length * np.where(near < np.inf, near, 0), -np.inf).max(1)
+                most = np.minimum(products + length * radius, length * longest)
+                wanted = (most >= reached[:, None] - 1) & (count > 0)
+                for cell in np.flatnonzero(wanted.any(0)):
+                    part = batch.filter(pa.array(wanted[:, cell]))
+                    for block in range(first[cell], first[cell] + parts[cell]):
+                        numbers = pa.array(np.full(part.num_rows, block), pa.int32())
+                        arrays = [numbers, part.column("vec_id"), part.column("vector"), pa.array([True] * part.num_rows)]
+                        yield pa.RecordBatch.from_arrays(arrays, ["block", "vec_id", "vector", "asks"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold the rows of one block, which come first, and pass the queries sent to it by them."""
+        held, current = [], None
+        for batch in batches:
+            block, asks = batch.column("block").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            ends = np.flatnonzero((np.diff(block) != 0) | (asks[1:] != asks[:-1])) + 1
+            for start, end in zip((0, *ends), (*ends, len(block))):
+                if start == end:
+                    continue
+                part = pa.Table.from_batches([batch.slice(start, end - start)])
+                if not asks[start]:
+                    held = [*held, part] if block[start] == current else [part]
+                    current = block[start]
+                elif block[start] == current:
+                    held = [pa.concat_tables(held).combine_chunks()]
+                    yield from _best(part, held[0], k)
+
+    number = F.element_at(F.lit(first.tolist()), F.col("cell") + 1) + F.pmod(
+        F.xxhash64("vec_id"), F.element_at(F.lit(parts.tolist()), F.col("cell") + 1)
     )
-    met = (
-        rows.mapInArrow(send, "cell int, vec_id long, vector array<double>")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), part - 1)))
+    sent = placed.filter("asks").select("vec_id", "vector").mapInArrow(
+        send, "block int, vec_id long, vector array<double>, asks boolean"
     )
-
-    def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        query_id, vec_id = queries.column("query_id").to_numpy(), candidates.column("vec_id").to_numpy()
-        query = _matrix(queries.column("query").combine_chunks())
-        vector = _matrix(candidates.column("vector").combine_chunks())
-        found = [np.zeros((3, 0), np.int64)]
-        for at in range(0, len(query_id) if len(vec_id) else 0, 50):
-            score = _products(query[at : at + 50], vector)
-            own = query_id[at : at + 50, None] == vec_id
-            score[own] = np.iinfo(np.int64).min
-            least = np.partition(score, -min(k, len(vec_id)), axis=1)[:, -min(k, len(vec_id))]
-            one, other = np.nonzero((score >= least[:, None]) & ~own)
-            order = np.lexsort((vec_id[other], -score[one, other], one))
-            one, other = one[order], other[order]
-            kept = np.arange(len(one)) - np.searchsorted(one, one) < k
-            one, other = one[kept], other[kept]
-            found.append(np.stack((query_id[at + one], vec_id[other], score[one, other])))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1), strict=True)))
-
-    keys = ("cell", "part", "block")
-    scored = asked.groupBy(*keys).cogroup(met.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score long")
-    place = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    met = placed.select(number.cast("int").alias("block"), "vec_id", "vector", F.lit(False).alias("asks")).unionByName(sent)
+    scored = met.repartition("block").sortWithinPartitions("block", "asks").mapInArrow(
+        compare, "query_id long, vec_id long, score long"
+    )
+    place_of = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         scored.distinct()
-        .withColumn("rank", F.row_number().over(place))
+        .withColumn("rank", F.row_number().over(place_of))
         .filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
