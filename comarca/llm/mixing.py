@@ -185,7 +185,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int
     empty. All columns of ``docs`` are returned; any of the added names that it
     has already are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
+    names = [name for name in docs.columns if name.lower() not in ("size", "source_size", "target", "copies")]
+    whole = F.struct(*[F.col(f"`{name}`") for name in names]).alias("_document")
+    docs = docs.select(whole, "text", "source", "doc_id")
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
@@ -204,8 +206,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int
     sources = _extras(sized, _offset(sized, sources, most_copies), most_copies)
     one_more = F.coalesce(F.array_contains("extras", F.col("doc_id")), F.lit(False)).cast("int")
     return (
-        docs.withColumns({"_key": key, "size": size, "_chance": chance})
+        docs.select("_document", key.alias("_key"), "doc_id", size.alias("size"), chance.alias("_chance"))
         .join(sent_along(sources), "_key")
         .withColumn("copies", (_copies(_raised(), most_copies) + one_more).cast("int"))
-        .drop("_key", "_chance", "unit", "tilt", "raised", "tokens", "extras")
+        .select("_document.*", "size", "source_size", "target", "copies")
     )
