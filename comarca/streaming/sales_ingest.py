@@ -9,8 +9,9 @@ the stored rows of the keys they touch, and the changed rows are appended
 together with the list of applied files as one committed version (the table
 is read as the last version of each key). ``finish`` applies what is left when the
 stream is drained. Restarting at any point gives the same table and never
-applies a file twice. Lines that arrive after their file was applied are not
-merged; they are set aside, and ``late_lines`` returns them.
+applies a file twice. Where lines arrive after their file was applied, the keys
+of that file are folded anew from all lines of the applied files, so that the
+table is the same as if the lines had come in time.
 """
 
 from __future__ import annotations
@@ -36,26 +37,19 @@ class SalesIngest:
         self.root = state_dir.rstrip("/")
         self.buffer = f"{self.root}/buffer"
         self.staging = f"{self.root}/staging"
-        self.late = f"{self.root}/late"
         self.summary = f"{self.root}/summary"
         self.checkpoint = f"{self.root}/checkpoint"
 
     # -- state
-    def _lines(self, folder: str) -> DataFrame | None:
-        """The lines below a state folder, or None before anything was written to it."""
+    def buffered(self, but: int | None = None) -> DataFrame | None:
+        """The lines that have arrived, except for those of batch ``but``; None before the first batch."""
         try:
-            return self.spark.read.schema(SCHEMAS["invoice_lines"]).parquet(folder)
+            lines = self.spark.read.schema(SCHEMAS["invoice_lines"]).parquet(self.buffer)
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
-
-    def buffered(self) -> DataFrame | None:
-        return self._lines(self.buffer)
-
-    def late_lines(self) -> DataFrame | None:
-        """Lines that came too late for their file, to be loaded again with the whole file; None if there are none."""
-        return self._lines(self.late)
+        return (lines if but is None else lines.where(F.col("batch") != but)).drop("batch")
 
     def pending_files(self, final: bool) -> DataFrame | None:
         lines = self.buffered()
@@ -99,19 +93,29 @@ class SalesIngest:
         publish(changed, self.staging)
         return len(names)
 
-    def set_late_lines_aside(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's lines of applied files, except those that the buffer held when their file was applied."""
-        known = self.buffered()
-        late = batch.join(applied_log(self.spark, self.staging), "source_file", "left_semi")
-        if known is None or late.isEmpty():
-            return
-        late = late.join(known.select("source_file", "line_id"), ["source_file", "line_id"], "left_anti")
-        if not late.isEmpty():
-            late.select(*batch.columns).write.mode("overwrite").parquet(f"{self.late}/batch={batch_id}")
+    def apply_late_lines(self, files: list[str]) -> None:
+        """Fold the keys of applied ``files`` anew from every line of the applied files that has arrived.
+
+        The counts in ``summary`` stay those of the first time that a file was applied.
+        """
+        lines = self.buffered().join(applied_log(self.spark, self.staging), "source_file", "left_semi")
+        clean = sales_load.clean_sales_lines(lines)
+        touched = clean.where(F.col("source_file").isin(files)).select(*sales_load.KEY).distinct()
+        groups = sales_load.group_file_lines(clean.join(touched, sales_load.KEY, "left_semi"))
+        publish(sales_load.staging_from_replay(sales_load.replay(groups, sales_load.file_order(lines))), self.staging)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.set_late_lines_aside(batch, batch_id)
-        batch.write.mode("overwrite").parquet(f"{self.buffer}/batch={batch_id}")
+        """Store a batch and apply what it completes. Lines delivered again after their file was applied are dropped."""
+        applied = applied_log(self.spark, self.staging)
+        late = batch.join(applied, "source_file", "left_semi")
+        known = self.buffered(but=batch_id)
+        if known is not None:
+            late = late.join(known.select("source_file", "line_id"), ["source_file", "line_id"], "left_anti")
+        late_files = [row.source_file for row in late.select("source_file").distinct().collect()]
+        fresh = batch.join(applied, "source_file", "left_anti").select(*batch.columns)
+        fresh.unionByName(late.select(*batch.columns)).write.mode("overwrite").parquet(f"{self.buffer}/batch={batch_id}")
+        if late_files:
+            self.apply_late_lines(late_files)
         pending = self.pending_files(final=False)
         if pending is not None:
             self.apply_files(pending)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from comarca.plans import product_reports
+from comarca.plans import product_reports, sales_load
 from comarca.sources.files import html_table_rows, read_delimited_any_encoding
 from comarca.sources.tables import read_table
 from comarca.streaming import loaders
-from comarca.streaming.sales_ingest import SalesIngest
+from comarca.streaming.sales_ingest import OUTPUT, SalesIngest
 
 
 def test_delimited_files_with_line_breaks_in_quotes(spark, tmp_path):
@@ -44,15 +44,18 @@ def test_reports_in_parts_and_delivered_twice(spark, sf_tiny, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/summary").select("batch").distinct().count() == 3
 
 
-def test_lines_after_their_file_was_applied_are_set_aside(spark, sf_tiny, tmp_path):
+def test_lines_after_their_file_was_applied_still_count(spark, sf_tiny, tmp_path):
     lines = read_table(spark, sf_tiny, "invoice_lines").where("line_id is not null")
-    file = lines.agg(F.min_by("source_file", "loaded_at")).first()[0]
-    lines = lines.where(F.col("source_file") == file)
-    last = lines.agg(F.max("line_id")).first()[0]
+    files = [r.source_file for r in sales_load.file_order(lines).orderBy("load_order").limit(3).collect()]
+    lines = lines.where(F.col("source_file").isin(files))
+    late = (F.col("source_file") == files[0]) & (F.col("line_id") % 3 == 0)
+    want = sales_load.sales_staging(lines).select(*OUTPUT)
     ingest = SalesIngest(spark, str(tmp_path))
-    ingest.handle(lines.where(F.col("line_id") < last), 0)
+    ingest.handle(lines.where(~late), 0)
     ingest.finish()
-    assert ingest.late_lines() is None
-    for _ in range(2):
-        ingest.handle(lines, 1)
-        assert [r.line_id for r in ingest.late_lines().collect()] == [last]
+    assert not want.exceptAll(ingest.table()).isEmpty()
+    for batch in (1, 1, 2):
+        ingest.handle(lines, batch)
+        got = ingest.table()
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert ingest.buffered().count() == lines.count()
