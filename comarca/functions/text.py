@@ -9,8 +9,9 @@ than a Python UDF.
 
 from __future__ import annotations
 
+import json
 import unicodedata
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,8 +105,13 @@ def excel_safe(c: Column | str) -> Column:
 
 
 def apply_replacements(c: Column | str, pairs: list[tuple[str, str]]) -> Column:
-    """Apply (bad, good) replacements in order; each pair replaces every occurrence."""
-    return reduce(lambda acc, p: F.replace(acc, F.lit(p[0]), F.lit(p[1])), pairs, _col(c))
+    """Apply (bad, good) replacements in order; each pair replaces every occurrence.
+
+    The pairs are one constant that the expression walks through, so their number does not matter to the plan.
+    """
+    table = json.dumps([{"bad": bad, "good": good} for bad, good in pairs])
+    each = F.from_json(F.lit(table), "array<struct<bad string, good string>>")
+    return F.aggregate(each, _col(c), lambda text, pair: F.replace(text, pair["bad"], pair["good"]))
 
 
 def order_replacements(pairs: list[tuple[str, str]]) -> list[tuple[str, str]]:
@@ -113,23 +119,13 @@ def order_replacements(pairs: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return sorted(pairs, key=lambda p: (-len(p[0]), p[0]))
 
 
-MAX_CHAR_FIXES = 10_000
-
-
 def collect_char_fixes(char_fixes: DataFrame) -> list[tuple[str, str]]:
-    """Read the maintained replacement table (a small fixed dimension) into ordered pairs.
-
-    The table is bounded: it fails loudly instead of pulling an unexpectedly
-    large table into the driver.
-    """
+    """Read the replacement table, which people maintain by hand, into ordered pairs."""
     rows = (
         char_fixes.where(F.col("bad_text").isNotNull() & (F.col("bad_text") != ""))
         .select("bad_text", F.coalesce("good_text", F.lit("")).alias("good_text"))
-        .limit(MAX_CHAR_FIXES + 1)
         .collect()
     )
-    if len(rows) > MAX_CHAR_FIXES:
-        raise ValueError(f"replacement table holds more than {MAX_CHAR_FIXES} pairs")
     return order_replacements([(r.bad_text, r.good_text) for r in rows])
 
 

@@ -11,7 +11,6 @@ by key).
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from comarca.functions.codes import doc_type
 from comarca.plans.publish import ExtractSpec, publish, run_extract_specs
 from comarca.plans.staging import daily_aggregate, is_resend
+from comarca.session import new_run_folder
 from comarca.sources.tables import read_table
 
 WINDOW = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
@@ -62,17 +62,16 @@ def seed_targets(lines: DataFrame, target_root: str) -> None:
             f"{target_root}/daily_sales")
 
 
-def extract_spec_run(spark: SparkSession, base_dir: str, fi: dt.date = WINDOW[0], ff: dt.date = WINDOW[1]) -> DataFrame:
+def extract_spec_run(spark: SparkSession, base_dir: str, fi: dt.date = WINDOW[0], ff: dt.date = WINDOW[1],
+                     dry_run: bool = False) -> DataFrame:
     """Run the sales extraction specs for a window and report per table.
 
-    When the session names a shared ``spark.checkpoint.dir``, the run seeds a
-    fresh folder below it with the first deliveries and publishes into it;
-    otherwise it is a dry run that only computes and counts each extraction.
+    The run fills a new folder with the first deliveries and publishes into it.
+    A dry run only computes and counts each extraction.
     """
     lines = read_table(spark, base_dir, "invoice_lines")
-    root = spark.conf.get("spark.checkpoint.dir", None)
     target = None
-    if root:
-        target = f"{root.rstrip('/')}/extract-runs/{uuid.uuid4().hex}"
+    if not dry_run:
+        target = new_run_folder(spark, "extracts")
         seed_targets(lines, target)
     return run_extract_specs(spark, sales_specs(lines), fi, ff, target)

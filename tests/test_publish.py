@@ -61,6 +61,8 @@ def test_extract_spec_run_query(spark, sf_small):
     out = extracts.extract_spec_run(spark, sf_small).collect()
     assert {r.table for r in out} == {"invoice_lines_fact", "invoice_lines_dev", "daily_sales"}
     assert all(r.status == "OK" for r in out)
+    dry = extracts.extract_spec_run(spark, sf_small, dry_run=True).collect()
+    assert all(r.status == "DRY_RUN" and r.version is None for r in dry)
 
 
 def test_extraction_loses_no_stored_key(spark, sf_small):

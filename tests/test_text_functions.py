@@ -125,3 +125,19 @@ def test_period_from_name(spark, value, expected):
     p = period_from_name("source_file")
     r = df.select(p["year"], p["month"]).first()
     assert (r[0], r[1]) == expected
+
+
+def test_replacements_apply_in_order_whatever_their_number(spark):
+    """Pairs and texts are made up for the test."""
+    pairs = text.order_replacements([(f"<{i}>", f"{i}") for i in range(20_000)] + [("77", "é\"\\"), ("a", "")])
+    values = ["<77> <19999> <x>", "banana", "", None, "<<7>7>"]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r.v for r in rows.select("i", text.apply_replacements("v", pairs).alias("v")).orderBy("i").collect()]
+
+    def replaced(value):
+        for bad, good in pairs:
+            value = value.replace(bad, good)
+        return value
+
+    assert got == [None if v is None else replaced(v) for v in values]
+    assert [r.v for r in rows.select("i", text.apply_replacements("v", []).alias("v")).orderBy("i").collect()] == values
