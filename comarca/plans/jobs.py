@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.operators.shape import match_headers
-from comarca.plans import masters, product_reports, sales_load, staging
+from comarca.plans import masters, product_reports, sales_load, staging, text_jobs
 from comarca.plans.publish import publish, read_published
 from comarca.sources.tables import SCHEMAS, read_table
 
@@ -77,6 +77,11 @@ def run_customer_master_load(spark: SparkSession, sheet: DataFrame, target_root:
     return {"version": v, **keys, "truncated": truncated}
 
 
+def run_erp_customer_load(spark: SparkSession, base_dir: str, target_root: str) -> int:
+    """Replace the customer staging table with the ERP export; returns its version."""
+    return publish(text_jobs.erp_customer_load(spark, base_dir), _dir(target_root, "staging_customers"))
+
+
 def run_quota_load(spark: SparkSession, base_dir: str, target_root: str) -> dict:
     """Replace the quota table; report discarded sellers and warn on an empty structure."""
     quota_sheet = read_table(spark, base_dir, "quota_sheet")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from comarca.functions.codes import norm_code_strict
 from comarca.functions.dates import period_from_name
 from comarca.functions.text import apply_replacements, clean_name, collect_char_fixes, excel_safe
+from comarca.operators.dedup import keep_first
 from comarca.operators.ordering import number_within_groups
 from comarca.plans.sales_load import file_order
 from comarca.sources.tables import read_table
@@ -40,6 +41,31 @@ def char_map_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+ERP_CUSTOMER_WIDTHS = {"customer_name": 150, "address": 150, "neighborhood": 30, "phone": 30}
+#: Joining date of customers that have none.
+FIRST_JOINED = "2020-01-01"
+
+
+def erp_customers(export: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Customer staging rows of an ERP export: repaired, cleaned and cut texts without nulls, the first row of each code."""
+    filled = lambda c: F.when(c != "NAN", c).otherwise("")
+    repaired = export.withColumns({c: apply_replacements(c, pairs) for c in ("customer_name", "address")})
+    rows = repaired.select(
+        "sheet_row",
+        filled(F.trim(F.substring(clean_name("customer_code"), 1, 30))).alias("customer_code"),
+        F.coalesce("joined_on", F.lit(FIRST_JOINED).cast("date")).alias("joined_on"),
+        *[filled(clean_name(F.substring(c, 1, width))).alias(c) for c, width in ERP_CUSTOMER_WIDTHS.items()],
+    )
+    first = keep_first(rows.where(F.col("customer_code") != ""), ["customer_code"], ["sheet_row"])
+    return first.select("customer_code", "customer_name", "joined_on", "address", "neighborhood", "phone")
+
+
+def erp_customer_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer staging table as the ERP customer export fills it."""
+    pairs = collect_char_fixes(read_table(spark, base_dir, "char_fixes"))
+    return erp_customers(read_table(spark, base_dir, "customer_master"), pairs)
+
+
 CODE_SOURCES = ["invoice_lines", "customer_master", "route_plan", "presale_orders"]
 
 
