@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm import hashing
@@ -16,7 +16,7 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 PHRASE_WORDS = 5
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))
+_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("repeated", pa.int64())]))
 
 
 def _earlier(*keys: np.ndarray) -> np.ndarray:
@@ -27,8 +27,8 @@ def _earlier(*keys: np.ndarray) -> np.ndarray:
     return same
 
 
-def _repeated_words(found: hashing.Words, texts: int) -> np.ndarray:
-    """Words of each text that stand in a phrase which the text has twice or more."""
+def _repeated_words(found: hashing.Words) -> np.ndarray:
+    """Which words stand in a phrase that their text has twice or more."""
     start, phrase = hashing.phrases(found, PHRASE_WORDS)
     text = found.text[start]
     order = np.lexsort((phrase, text))
@@ -39,18 +39,23 @@ def _repeated_words(found: hashing.Words, texts: int) -> np.ndarray:
     steps = np.zeros(len(found.text) + 1, np.int64)
     np.add.at(steps, start[again], 1)
     np.add.at(steps, start[again] + PHRASE_WORDS, -1)
-    return np.bincount(found.text[np.cumsum(steps[:-1]) > 0], minlength=texts)
+    return np.cumsum(steps[:-1]) > 0
 
 
 def measure_block(block: hashing.Block) -> tuple[dict[str, np.ndarray], pa.ListArray]:
-    """The measures of every text of a block, and the distinct normalised lines of each with their words."""
+    """The measures of every text of a block, and the distinct normalised lines of each.
+
+    With each line come the words of all its occurrences in the text, and how
+    many of them stand in a repeated phrase.
+    """
     texts = len(block.bounds) - 1
     found = hashing.words(block)
+    repeated = _repeated_words(found)
     out = {
         "n_words": np.bincount(found.text, minlength=texts),
         "word_chars": hashing.flagged(block, ~hashing.BLANKS[block.data] & (block.data & 0xC0 != 0x80)),
         "n_symbols": hashing.flagged(block, SYMBOLS[block.data]),
-        "n_repeat_words": _repeated_words(found, texts),
+        "n_repeat_words": np.bincount(found.text[repeated], minlength=texts),
     }
 
     edge = np.zeros(len(block.data) + 1, bool)
@@ -68,9 +73,15 @@ def measure_block(block: hashing.Block) -> tuple[dict[str, np.ndarray], pa.ListA
 
     small = hashing.byte_spans(hashing.SMALL[block.data])(found.start, found.end)
     normal = hashing.Spans(small)(first, first + words)
-    new = ~_earlier(text, normal)
-    bounds = np.searchsorted(text[new], np.arange(texts + 1))
-    lines = [pa.array(normal[new].view(np.int64)), pa.array(words[new], pa.int32())]
+    order = np.lexsort((normal, text))
+    new = np.flatnonzero(~_earlier(text[order], normal[order]))
+    bounds = np.searchsorted(text[order][new], np.arange(texts + 1))
+    lines = [pa.array(normal[order][new].view(np.int64))]
+    if len(new):
+        of_line = words, np.add.reduceat(repeated.astype(np.int64), first)
+        lines += [pa.array(np.add.reduceat(count[order], new), pa.int64()) for count in of_line]
+    else:
+        lines += [pa.array([], pa.int64())] * 2
     return out, pa.ListArray.from_arrays(
         pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(lines, fields=list(_LINES.value_type))
     )
@@ -99,7 +110,7 @@ def measure(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
     measures = ", ".join(f"{name} long" for name in _MEASURES)
-    return kept.mapInArrow(run, f"{fields}, {measures}, _lines array<struct<line: long, words: int>>")
+    return kept.mapInArrow(run, f"{fields}, {measures}, _lines array<struct<line: long, words: long, repeated: long>>")
 
 
 def shared_line_rules(
@@ -110,14 +121,15 @@ def shared_line_rules(
     least_words: int = 10,
     most_repeated: float = 0.2,
 ) -> DataFrame:
-    """Judge documents by their own words and by what is left without the lines that their host repeats.
+    """Judge documents by the same rules as they are and without the lines that their host repeats.
 
     A line (small letters, single blanks) is boilerplate where more than
     ``least_documents`` different texts of a host have it, however large the
     host is; equal texts count once, so copies do not make each other's lines
-    boilerplate. Its words are taken off every document of the host. A document
-    is kept if it has ``least_words`` words, no more than ``most_repeated`` of
-    them in phrases that it repeats, and ``least_left`` of them left.
+    boilerplate. It is taken off every document of the host, as often as it
+    stands there. A document is kept if, both before and after, it has
+    ``least_words`` words and no more than ``most_repeated`` of them in phrases
+    that it repeats, and if ``least_left`` of its words are left.
 
     Null and empty texts have no words and are not kept. A null host is a host
     like any other. Repeated rows are judged each for itself; an empty table
@@ -136,14 +148,18 @@ def shared_line_rules(
     removed = (
         lines.join(boilerplate, (F.col("line") == F.col("_line")) & F.col("_host").eqNullSafe(F.col("_at")), "left_semi")
         .groupBy("_row")
-        .agg(F.sum("words").alias("boilerplate_words"))
+        .agg(F.sum("words").alias("boilerplate_words"), F.sum("repeated").alias("_repeated"))
     )
+
+    def failed(words: Column, repeated: Column) -> Column:
+        return (words < least_words) | (repeated > most_repeated * words)
+
     left = F.col("n_words") - F.col("boilerplate_words")
-    repeated = F.col("n_repeat_words") > most_repeated * F.col("n_words")
+    left_failed = failed(left, F.col("n_repeat_words") - F.col("_repeated"))
     return (
         measured.join(removed, "_row", "left")
-        .fillna(0, ["boilerplate_words"])
-        .withColumn("base_failed", (F.col("n_words") < least_words) | repeated)
-        .withColumn("kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words")))
+        .fillna(0, ["boilerplate_words", "_repeated"])
+        .withColumn("base_failed", failed(F.col("n_words"), F.col("n_repeat_words")))
+        .withColumn("kept", ~F.col("base_failed") & ~left_failed & (left >= least_left * F.col("n_words")))
         .select("doc_id", *_MEASURES, "boilerplate_words", "base_failed", "kept")
     )
