@@ -23,14 +23,15 @@ from comarca.llm.lineage import cut, sent_along
 PHRASE_WORDS = 5
 #: Overlap as a fraction of whole numbers, so that the limit itself is exact.
 LINKED = (4, 5)
-#: Phrases in this many of the sampled documents count as common.
-COMMON_IN = 4
+#: Phrases in this share of the documents count as common.
+COMMON_SHARE = 1 / 1250
+#: Phrases that a task counts at once.
+COUNTED_PHRASES = 1 << 21
 SKETCH_BITS = 1024
 #: Rows of one bucket that are compared with each other at once.
 BLOCK_ROWS = 1_000
 #: Sets that are compared with one copy of their common partner.
 SIDE_BY_SIDE = 64
-SAMPLED_DOCUMENTS = 5_000
 MOST_COMMON = 1 << 17
 
 
@@ -141,12 +142,36 @@ def _over_blocks(texts: DataFrame, make, schema: str) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
+def _frequent(phrases: list[np.ndarray], texts: int) -> pa.RecordBatch:
+    """Those of the distinct phrases of some texts that a common share of them has, with their number."""
+    phrase, count = np.unique(np.concatenate(phrases), return_counts=True)
+    often = count >= max(2, COMMON_SHARE * texts)
+    return pa.RecordBatch.from_arrays([pa.array(phrase[often].view(np.int64)), pa.array(count[often])], ["phrase", "count"])
+
+
 def common_phrases(docs: DataFrame) -> np.ndarray:
-    """Phrases that many documents of a bounded sample share. They steer the cost of the join, never its result."""
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
-    sample = docs.select("text").sample(share, seed=5)
-    counted = _over_blocks(sample, lambda _, text, phrase, size: [phrase.view(np.int64)], "phrase long")
-    often = counted.groupBy("phrase").count().filter(F.col("count") >= COMMON_IN)
+    """Phrases that many documents share. They steer the cost of the join, never its result.
+
+    Every document is counted, in stretches that fit into memory. What is rare
+    in a stretch is left out of its count, so the sums fall short by less than
+    the common share (or by one a stretch, if these are short): no rare phrase
+    is found, and each that is in twice that share of all documents is.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, texts = [], 0
+        for batch in batches:
+            for block in hashing.blocks(batch.column(0)):
+                held.append(sets_of(block)[1])
+                texts += len(block.bounds) - 1
+                if sum(map(len, held)) >= COUNTED_PHRASES:
+                    yield _frequent(held, texts)
+                    held, texts = [], 0
+        if held:
+            yield _frequent(held, texts)
+
+    counted = docs.select("text").mapInArrow(run, "phrase long, count long").groupBy("phrase").agg(F.sum("count").alias("count"))
+    often = counted.filter(F.col("count") >= max(2.0, COMMON_SHARE * docs.count()))
     rows = often.orderBy(F.desc("count"), "phrase").limit(MOST_COMMON).select("phrase").toPandas()
     return rows["phrase"].to_numpy(np.int64).view(np.uint64)
 
