@@ -27,7 +27,8 @@ LINKED = (4, 5)
 COMMON_SHARE = 1 / 1250
 #: Phrases that a task counts at once.
 COUNTED_PHRASES = 1 << 21
-SKETCH_BITS = 1024
+#: Bins of the sketch of a small and of a large set, both powers of two.
+SKETCH_BITS = (1 << 10, 1 << 13)
 #: Rows of one bucket that are compared with each other at once.
 BLOCK_ROWS = 1_000
 #: Sets that are compared with one copy of their common partner.
@@ -191,8 +192,12 @@ def _not_ruled_out(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64) for i in (3, 4))
-            apart = np.bitwise_count(one ^ other).reshape(batch.num_rows, -1).sum(1, dtype=np.int64)
+            one, other = (np.array(batch.column(i).to_pylist(), object) for i in (3, 4))
+            width = np.minimum(_lengths(one), _lengths(other))
+            apart = np.zeros(len(width), np.int64)
+            for narrow in np.unique(width):
+                at = width == narrow
+                apart[at] = np.bitwise_count(_folded(one[at], narrow) ^ _folded(other[at], narrow)).sum(1, dtype=np.int64)
             possible = apart <= batch.column(2).to_numpy() * (under - over) // (under + over)
             kept = pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(apart)], ["high", "low", "apart"])
             yield kept.filter(pa.array(possible))
@@ -250,14 +255,32 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     return texts.mapInArrow(check, "high long, low long")
 
 
-def _sketches(text: np.ndarray, phrase: np.ndarray, texts: int) -> list[bytes]:
-    """For each set, whether each of a fixed number of bins holds an odd number of its phrases.
+def _sketches(text: np.ndarray, phrase: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """For each set, whether each of its bins holds an odd number of its phrases.
 
-    Two sets differ in one phrase at least for every bin that differs.
+    Two sets differ in one phrase at least for every bin that differs. Large
+    sets have more bins, as nearly all sets would look alike in a few.
     """
-    bins = (hashing.mix(phrase ^ np.uint64(0x5E7)) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    held = np.bincount(text * SKETCH_BITS + bins, minlength=texts * SKETCH_BITS) & 1
-    return [row.tobytes() for row in np.packbits(held.astype(np.uint8).reshape(texts, -1), axis=1)]
+    bits = np.clip(1 << np.frexp(size)[1].astype(np.int64), *SKETCH_BITS)
+    ends = np.cumsum(bits)
+    bins = (hashing.mix(phrase ^ np.uint64(0x5E7)) % bits[text].astype(np.uint64)).astype(np.int64)
+    odd = np.bincount((ends - bits)[text] + bins, minlength=int(bits.sum())) & 1
+    held = np.packbits(odd.astype(np.uint8)).tobytes()
+    return [held[(end - n) // 8 : end // 8] for end, n in zip(ends.tolist(), bits.tolist(), strict=True)]
+
+
+def _lengths(sketches: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(len, sketches), np.int64, len(sketches))
+
+
+def _folded(sketches: np.ndarray, width: int) -> np.ndarray:
+    """Sketches as they would be with only ``width`` bytes of bins, one a row."""
+    out, length = np.zeros((len(sketches), width // 8), np.uint64), _lengths(sketches)
+    for one in np.unique(length):
+        at = length == one
+        whole = np.frombuffer(b"".join(sketches[at]), np.uint64).reshape(-1, one // width, width // 8)
+        out[at] = np.bitwise_xor.reduce(whole, axis=1)
+    return out
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -279,7 +302,7 @@ def _possible_pairs(
     node: np.ndarray, component: np.ndarray, size: np.ndarray, sketch: np.ndarray, every: bool
 ) -> Iterator[np.ndarray]:
     over, under = LINKED
-    step = max(1, (1 << 18) // len(node))
+    step = max(1, (1 << 22) // sketch.size)
     for at in range(0, len(node), step):
         here = slice(at, at + step)
         apart = np.bitwise_count(sketch[here, None] ^ sketch[None]).sum(-1, dtype=np.int64)
@@ -289,7 +312,7 @@ def _possible_pairs(
             one, other = np.nonzero(possible)
             yield np.stack((node[here][one], node[other]))
         else:
-            nearest = np.where(possible, apart, SKETCH_BITS + 1).argmin(1)
+            nearest = np.where(possible, apart, SKETCH_BITS[1] + 1).argmin(1)
             one = np.flatnonzero(possible.any(1))
             yield np.stack((node[here][one], node[nearest[one]]))
 
@@ -323,13 +346,18 @@ def _across_components(shared: DataFrame, sets: DataFrame, tied: DataFrame, ever
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_buckets(batches):
             bucket, *columns = (table.column(i).to_numpy() for i in range(4))
-            sketch = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint64).reshape(len(bucket), -1)
-            bounds = [*_grouped(bucket).tolist(), len(bucket)]
-            found = [
-                pairs
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True)
-                for pairs in _possible_pairs(*(column[a:b] for column in (*columns, sketch)), every=every)
-            ]
+            sketch = np.array(table.column(4).to_pylist(), object)
+            first = _grouped(bucket)
+            if not len(first):
+                continue
+            width = np.repeat(np.minimum.reduceat(_lengths(sketch), first), np.diff(first, append=len(bucket)))
+            found = []
+            for narrow in np.unique(width):
+                at = width == narrow
+                rows = [*(column[at] for column in columns), _folded(sketch[at], narrow)]
+                bounds = [*_grouped(bucket[at]).tolist(), int(at.sum())]
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    found += _possible_pairs(*(column[a:b] for column in rows), every=every)
             if found:
                 low, high = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(low)], ["high", "low"])
@@ -359,7 +387,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     common = common_phrases(docs)
 
     def name(columns, text, phrase, size):
-        return [columns[0], size, _set_names(text, phrase, size), _sketches(text, phrase, len(size))]
+        return [columns[0], size, _set_names(text, phrase, size), _sketches(text, phrase, size)]
 
     named = cut(_over_blocks(docs.select("doc_id", "text"), name, "doc_id long, n_shingles long, node long, sketch binary"))
     sets = cut(
