@@ -6,7 +6,8 @@
     character: separators and quotes are ASCII, so the fields are right in
     either encoding. A file counts as UTF-8 only if ``is_valid_utf8`` holds for
     all its fields; these are then decoded and cast. Quoted fields may hold
-    line breaks, so one task reads a whole file.
+    line breaks, so one task reads a whole file. The verdicts, one row a file,
+    are sent to the tasks, so that the lines are never shuffled.
 
 ``html_table_rows``
     Supplier portals deliver reports as HTML pages. Each page is read whole
@@ -50,7 +51,7 @@ def read_delimited_any_encoding(spark: SparkSession, paths: str | list[str], sch
     valid = F.forall(F.array(*[F.encode(F.col("r")[n], "ISO-8859-1") for n in names]),
                      lambda b: b.isNull() | F.is_valid_utf8(b))
     per_file = raw.groupBy("file_name").agg(F.bool_and(valid).alias("utf8"))
-    rows = raw.join(per_file, "file_name").select("file_name", "utf8", "r.*")
+    rows = raw.join(F.broadcast(per_file), "file_name").select("file_name", "utf8", "r.*")
     return rows.select(
         "file_name",
         F.when(F.col("utf8"), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),

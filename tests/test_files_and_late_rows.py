@@ -1,6 +1,7 @@
 """Odd export files and pages, and stream rows that arrive late. All file contents are made up for these tests."""
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from comarca.plans import product_reports, sales_load
 from comarca.sources.files import html_table_rows, read_delimited_any_encoding
@@ -59,3 +60,17 @@ def test_lines_after_their_file_was_applied_still_count(spark, sf_tiny, tmp_path
         got = ingest.table()
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert ingest.buffered().count() == lines.count()
+
+
+def test_lines_are_not_shuffled_to_learn_their_encoding(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("name\nniño\nana\n".encode("latin-1"))
+    (tmp_path / "b.csv").write_bytes("name\nniño\nana\n".encode())
+    rows = read_delimited_any_encoding(spark, str(tmp_path), StructType([StructField("name", StringType())]))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        assert sorted((r.encoding, r.name) for r in rows.collect()) == [(e, n) for e in ("ISO-8859-1", "UTF-8") for n in ("ana", "niño")]
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
