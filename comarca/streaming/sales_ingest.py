@@ -79,7 +79,7 @@ class SalesIngest:
         if stored is not None:
             touched = groups.where("kept").select(*sales_load.KEY).distinct()
             stored = stored.join(touched, sales_load.KEY, "left_semi")
-        replayed = sales_load.replay(groups, order, stored)
+        replayed = sales_load.replay(groups, order, stored).persist()
         changed = sales_load.staging_from_replay(replayed)
         counts = (
             replayed.select(F.explode("actions").alias("a"))
@@ -91,6 +91,7 @@ class SalesIngest:
         counts.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(
             f"{self.summary}/version={version}")
         publish(changed, self.staging)
+        replayed.unpersist()
         return len(names)
 
     def apply_late_lines(self, files: list[str]) -> None:

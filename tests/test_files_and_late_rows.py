@@ -74,3 +74,24 @@ def test_lines_are_not_shuffled_to_learn_their_encoding(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_sales_files_are_folded_once(spark, sf_tiny, tmp_path, monkeypatch):
+    passed, keys, replay = spark.sparkContext.accumulator(0), [], sales_load.replay
+
+    def counted(*args):
+        rows = replay(*args)
+        keys.append(rows.count())
+
+        def run(batches):
+            for batch in batches:
+                passed.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(run, rows.schema)
+
+    monkeypatch.setattr(sales_load, "replay", counted)
+    ingest = SalesIngest(spark, str(tmp_path))
+    ingest.handle(read_table(spark, sf_tiny, "invoice_lines"), 0)
+    ingest.finish()
+    assert passed.value == sum(keys) > 0
