@@ -102,9 +102,10 @@ def telling(counts: np.ndarray, rows: np.ndarray, least: float = 4.0) -> np.ndar
     return np.abs(rates[0] - rates[1]) > least * np.maximum(error, 1e-12)
 
 
-def dense(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows, features = values.shape
-    return np.repeat(np.arange(rows), features), np.tile(np.arange(features), rows), values.ravel()
+def filled(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, feature, value) of all values but zeros, which most are and which change nothing."""
+    row, feature = np.nonzero(values)
+    return row, feature, values[row, feature]
 
 
 class Views:
@@ -115,7 +116,7 @@ class Views:
 
     def score(self, texts: int, words: tuple[np.ndarray, np.ndarray], pages: np.ndarray) -> np.ndarray:
         one = self.text.logits(*words, np.ones(len(words[0])), texts)
-        other = self.page.logits(*dense(pages), texts)
+        other = self.page.logits(*filled(pages), texts)
         return chances(np.stack((one, other), axis=1), self.judge)
 
 
@@ -127,7 +128,7 @@ def co_train(words: list[np.ndarray], pages: np.ndarray, labels: np.ndarray, hel
     weights of the two views are fitted.
     """
     row, feature = np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate([*words, np.zeros(0, np.int64)])
-    views = [(row, feature.astype(np.int64), np.ones(len(row))), dense(pages)]
+    views = [(row, feature.astype(np.int64), np.ones(len(row))), filled(pages)]
     sizes = (WORD_BINS, pages.shape[1])
     taught = [np.where(held, -1, labels).astype(float) for _ in views]
     logits: list[np.ndarray] = []
