@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from comarca.llm import hashing
-from comarca.llm.lineage import cut
+from comarca.llm.lineage import cut, sent_along
 
 WORD_BINS = 1 << 17
 METADATA_BINS = 64
 METADATA = ("lang", "source")
+#: How much large weights cost when a view is fitted.
+PENALTY = 1e-3
+#: What a document counts for whose label is only another view's opinion; most of these are of the plainest kind.
+TAUGHT_WEIGHT = 0.1
+#: Measured documents that a task learns from; they take about a hundred bytes each.
+ROWS_A_TASK = 100_000
 
 _BYTES = np.arange(256)
 _CAPITALS = (_BYTES >= 65) & (_BYTES <= 90)
@@ -48,38 +59,17 @@ def page_features(block: hashing.Block, metadata: list[list]) -> np.ndarray:
     return out
 
 
-class Logistic:
-    """Logistic regression on rows of weighted features, given as (row, feature, value)."""
+def weigh(logits: np.ndarray, target: np.ndarray, count: np.ndarray, steps: int = 25) -> np.ndarray:
+    """Weights (and last a constant) that turn a few columns of logits into chances, by Newton's method.
 
-    def __init__(self, features: int, penalty: float):
-        self.weights, self.bias, self.penalty = np.zeros(features), 0.0, penalty
-
-    def logits(self, row: np.ndarray, feature: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
-        return self.bias + np.bincount(row, self.weights[feature] * value, minlength=rows)
-
-    def fit(self, row, feature, value, target: np.ndarray, weight: np.ndarray, steps: int = 300, rate: float = 1.0) -> Logistic:
-        """Gradient steps, each feature scaled by what it has moved so far."""
-        moved, total = np.full(len(self.weights), 1e-6), weight.sum()
-        moved_bias = 1e-6
-        for _ in range(steps):
-            chance = 1 / (1 + np.exp(-np.clip(self.logits(row, feature, value, len(target)), -30, 30)))
-            error = weight * (chance - target) / total
-            slope = np.bincount(feature, error[row] * value, minlength=len(self.weights)) + self.penalty * self.weights
-            moved += slope**2
-            moved_bias += error.sum() ** 2
-            self.weights -= rate * slope / np.sqrt(moved)
-            self.bias -= rate * error.sum() / np.sqrt(moved_bias)
-        return self
-
-
-def weigh(logits: np.ndarray, target: np.ndarray, steps: int = 25) -> np.ndarray:
-    """Weights (and last a constant) that turn a few columns of logits into chances, by Newton's method."""
+    Each row stands for ``count`` documents.
+    """
     columns = np.column_stack((np.clip(logits, -30, 30), np.ones(len(target))))
     weights = np.zeros(columns.shape[1])
     for _ in range(steps):
         chance = chances(logits, weights)
-        slope = columns.T @ (target - chance) - 0.1 * weights
-        bend = (columns * (chance * (1 - chance))[:, None]).T @ columns + 0.1 * np.eye(len(weights))
+        slope = columns.T @ (count * (target - chance)) - 0.1 * weights
+        bend = (columns * (count * chance * (1 - chance))[:, None]).T @ columns + 0.1 * np.eye(len(weights))
         step = np.linalg.solve(bend, slope)
         weights += step / max(1.0, np.abs(step).max())
     return weights
@@ -102,128 +92,141 @@ def telling(counts: np.ndarray, rows: np.ndarray, least: float = 4.0) -> np.ndar
     return np.abs(rates[0] - rates[1]) > least * np.maximum(error, 1e-12)
 
 
-def filled(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, feature, value) of all values but zeros, which most are and which change nothing."""
-    row, feature = np.nonzero(values)
-    return row, feature, values[row, feature]
-
+class Views(NamedTuple):
+    """What each word and each page feature says for a document (last a constant), and how the two are weighed."""
 
-class Views:
-    """The two classifiers and how their calibrated opinions are weighed."""
-
-    def __init__(self, text: Logistic, page: Logistic, judge: np.ndarray):
-        self.text, self.page, self.judge = text, page, judge
+    words: np.ndarray
+    page: np.ndarray
+    judge: np.ndarray
 
     def score(self, texts: int, words: tuple[np.ndarray, np.ndarray], pages: np.ndarray) -> np.ndarray:
-        one = self.text.logits(*words, np.ones(len(words[0])), texts)
-        other = self.page.logits(*filled(pages), texts)
-        return chances(np.stack((one, other), axis=1), self.judge)
-
+        text, word = words
+        one = np.bincount(text, self.words[word], minlength=texts) + self.words[-1]
+        return chances(np.stack((one, pages @ self.page[:-1] + self.page[-1]), axis=1), self.judge)
 
-def co_train(words: list[np.ndarray], pages: np.ndarray, labels: np.ndarray, held: np.ndarray, rounds: int = 3, sure: float = 0.99) -> Views:
-    """Fit both views on labelled rows (1 or 0) and on rows without a label (-1) that the other view is sure of.
 
-    On the labelled rows that are ``held`` out, each view's logits are
-    calibrated, so that being sure means the same for both, and in the end the
-    weights of the two views are fitted.
-    """
-    row, feature = np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate([*words, np.zeros(0, np.int64)])
-    views = [(row, feature.astype(np.int64), np.ones(len(row))), filled(pages)]
-    sizes = (WORD_BINS, pages.shape[1])
-    taught = [np.where(held, -1, labels).astype(float) for _ in views]
-    logits: list[np.ndarray] = []
-    models: list[Logistic] = []
-    row, feature, _ = views[0]
-    for _ in range(rounds):
-        counts = np.stack([np.bincount(feature[taught[0][row] == label], minlength=WORD_BINS) for label in (0, 1)])
-        told = telling(counts, np.array([(taught[0] == label).sum() for label in (0, 1)]))[feature]
-        views[0] = (row[told], feature[told], np.ones(told.sum()))
-        models = [
-            Logistic(size, 1e-6).fit(*view, np.maximum(target, 0), (target >= 0).astype(float))
-            for size, view, target in zip(sizes, views, taught, strict=True)
-        ]
-        logits = [model.logits(*view, len(labels)) for model, view in zip(models, views, strict=True)]
-        for own, other in ((0, 1), (1, 0)):
-            alone = logits[own][:, None]
-            chance = chances(alone, weigh(alone[held], labels[held]))
-            free = labels < 0
-            taught[other][free & (chance >= sure)] = 1
-            taught[other][free & (chance <= 1 - sure)] = 0
-    both = np.stack(logits, axis=1)
-    return Views(*models, weigh(both[held], labels[held]))
+def _vectors(row: np.ndarray, feature: np.ndarray, value: np.ndarray, rows: int, size: int) -> pa.Array:
+    """Sparse vectors, one for each of ``rows``, as Spark's machine learning stores them."""
+    ends = pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32())
+    features = pa.ListArray.from_arrays(ends, pa.array(feature, pa.int32()))
+    values = pa.ListArray.from_arrays(ends, pa.array(value, pa.float64()))
+    kind, sizes = pa.array(np.zeros(rows), pa.int8()), pa.array(np.full(rows, size), pa.int32())
+    return pa.StructArray.from_arrays([kind, sizes, features, values], ["type", "size", "indices", "values"])
 
 
 def _measured(docs: DataFrame) -> DataFrame:
+    """The distinct words and the page features of every document."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in hashing.blocks(batch.column("text")):
                 part = batch.slice(block.first, len(block.bounds) - 1)
-                text, bins = word_bins(block)
-                words = np.split(bins.astype(np.int32), np.searchsorted(text, np.arange(1, part.num_rows)))
+                text, word = word_bins(block)
+                ends = pa.array(np.searchsorted(text, np.arange(part.num_rows + 1)), pa.int32())
                 pages = page_features(block, [part.column(name).to_pylist() for name in METADATA])
-                arrays = [part.column("good"), part.column("held"), pa.array(words, pa.list_(pa.int32())), pa.array(list(pages), pa.list_(pa.float64()))]
-                yield pa.RecordBatch.from_arrays(arrays, ["good", "held", "words", "page"])
+                row, feature = np.nonzero(pages)
+                page = _vectors(row, feature, pages[row, feature], *pages.shape)
+                words = pa.ListArray.from_arrays(ends, pa.array(word, pa.int32()))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), words, page], ["doc_id", "words", "page"])
 
-    return docs.mapInArrow(run, "good int, held boolean, words array<int>, page array<double>")
+    fields = [docs.schema["doc_id"], StructField("words", ArrayType(IntegerType())), StructField("page", VectorUDT())]
+    return docs.select("doc_id", "text", *METADATA).mapInArrow(run, StructType(fields))
 
 
-def _telling_words(measured: DataFrame) -> np.ndarray:
+def _telling_words(measured: DataFrame, rows: np.ndarray) -> np.ndarray:
     """Which words tell the labelled rows apart; only a count for each word and label reaches the driver."""
-    taught = measured.filter("good >= 0 and not held")
-    rows, counts = np.zeros(2), np.zeros((2, WORD_BINS))
-    for label, n in taught.groupBy("good").count().collect():
-        rows[label] = n
-    seen = taught.select("good", F.explode("words").alias("word")).groupBy("good", "word").count().toPandas()
+    counts = np.zeros((2, WORD_BINS))
+    taught = measured.filter("good >= 0 and not held").select("good", F.explode("words").alias("word"))
+    seen = taught.groupBy("good", "word").count().toPandas()
     counts[seen["good"], seen["word"]] = seen["count"]
-    return telling(counts, rows)
+    return np.flatnonzero(telling(counts, rows))
 
 
 def _with_words(measured: DataFrame, told: np.ndarray) -> DataFrame:
-    """``measured`` without all other words."""
+    """``measured`` with a vector of the ``told`` words in place of all words."""
+    place = np.full(WORD_BINS, -1)
+    place[told] = np.arange(len(told))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column("words")
-            kept = told[words.flatten().to_numpy()]
-            ends = np.concatenate(([0], np.cumsum(kept)))[words.offsets.to_numpy() - words.offsets[0].as_py()]
-            left = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.flatten().filter(pa.array(kept)))
-            yield batch.set_column(batch.schema.get_field_index("words"), "words", left)
+            feature = place[words.flatten().to_numpy()]
+            row = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))[feature >= 0]
+            feature = feature[feature >= 0]
+            vectors = _vectors(row, feature, np.ones(len(row)), len(words), max(1, len(told)))
+            yield pa.RecordBatch.from_arrays([*batch.select(["good", "held", "page"]).columns, vectors], ["good", "held", "page", "words"])
 
-    return measured.mapInArrow(run, measured.schema)
+    fields = [measured.schema[name] for name in ("good", "held", "page")]
+    return measured.mapInArrow(run, StructType([*fields, StructField("words", VectorUDT())]))
 
 
-def classify(
-    docs: DataFrame, labels: DataFrame, most_labelled: int = 15_000, most_unlabelled: int = 5_000, least_score: float = 0.5
-) -> DataFrame:
+def co_train(rows: DataFrame, rounds: int = 3, sure: float = 0.99) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit both views on labelled rows (``good`` is 1 or 0) and on rows without a label (-1) that the other view is sure of.
+
+    On the labelled rows that are ``held`` out, each view's logits are
+    calibrated, so that being sure means the same for both, and in the end the
+    weights of the two views are fitted. For that, these rows are counted by
+    their logits, rounded to quarters. Gives the weights of the words, those of
+    the page features (each with a constant) and those of the views.
+    """
+    views, limit = ("words", "page"), float(np.log(sure / (1 - sure)))
+    label = F.when((F.col("good") >= 0) & ~F.col("held"), F.col("good").cast("double"))
+    weight = F.when(F.col("good") < 0, TAUGHT_WEIGHT).otherwise(1.0)
+    rows = rows.withColumns({f"{view}_label": label for view in views} | {"weight": weight})
+    for left in reversed(range(rounds)):
+        fitted, judged = [], rows
+        for view in views:
+            learner = LogisticRegression(featuresCol=view, labelCol=f"{view}_label", weightCol="weight", regParam=PENALTY, maxIter=50, tol=1e-5)
+            model = learner.fit(rows.filter(F.col(f"{view}_label").isNotNull()).select(view, f"{view}_label", "weight"))
+            fitted.append(np.append(model.coefficients.toArray(), model.intercept))
+            model.setRawPredictionCol("_raw").setProbabilityCol("").setPredictionCol("")
+            logit = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), vector_to_array("_raw")[1]))
+            judged = model.transform(judged).withColumn(f"{view}_logit", logit).drop("_raw")
+        rounded = [F.round(F.col(f"{view}_logit") * 4).alias(view) for view in views]
+        held = judged.filter("held").groupBy(*rounded, "good").count().toPandas()
+        logits, good, count = held[[*views]].to_numpy() / 4, held["good"].to_numpy(), held["count"].to_numpy()
+        if not left:
+            return *fitted, weigh(logits, good, count)
+        for own, (view, other) in enumerate((views, views[::-1])):
+            weight, constant = weigh(logits[:, [own]], good, count).tolist()
+            total = F.col(f"{view}_logit") * weight + constant
+            taught = F.when(total >= limit, 1.0).when(total <= -limit, 0.0)
+            label = F.when(F.col("good") < 0, F.coalesce(taught, f"{other}_label")).otherwise(F.col(f"{other}_label"))
+            judged = judged.withColumn(f"{other}_label", label)
+        rows = judged.drop(*(f"{view}_logit" for view in views))
+
+
+def classify(docs: DataFrame, labels: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Score every document from 0 (reject) to 1 (keep): the columns of ``docs`` with ``score`` and ``kept``.
 
     ``labels`` has ``doc_id`` and ``good`` (0 or 1). One view is a document's
-    words, the other its metadata and layout. They are fitted on at most
-    ``most_labelled`` labelled and ``most_unlabelled`` other documents, picked
-    by hash. Of that sample, the driver sees the layout and those words that
-    tell good from bad; a fifth of the labels is held out to weigh the views.
-    All documents are then scored where they are, over their whole texts.
+    words, the other its metadata and layout. They learn from all documents,
+    with and without a label; a fifth of the labels is held out to weigh the
+    views. Spark fits them where the documents are, and the driver sees only
+    weights and counts. All documents are then scored over their whole texts.
 
     Null texts count as empty and null metadata as a value of its own; repeated
-    rows score alike. Labels without a document are ignored. Where the sample
-    has no good or no bad document, nothing can be told and all are kept with
-    score 1. An empty table stays empty.
+    rows score alike. Labels without a document are ignored, and of several for
+    one document the least counts. Where no good or no bad document is there to
+    learn from, nothing can be told and all are kept with score 1. An empty
+    table stays empty.
     """
     docs = docs.drop("score", "kept")
-    order = F.xxhash64("doc_id")
-    known = labels.filter(F.col("good").isNotNull()).dropDuplicates(["doc_id"])
-    known = known.select("doc_id", F.col("good").cast("int").alias("good")).orderBy(order, "doc_id").limit(most_labelled)
-    rest = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(order, "doc_id")
-    sample = known.unionByName(rest.limit(most_unlabelled).distinct().withColumn("good", F.lit(-1)))
-    picked = docs.select("doc_id", "text", *METADATA).join(F.broadcast(sample), "doc_id")
+    known = labels.filter(F.col("good").isNotNull()).groupBy("doc_id").agg(F.min("good").cast("int").alias("good"))
+    good = F.coalesce("good", F.lit(-1)).alias("good")
     held = (F.col("good") >= 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
-    measured = cut(_measured(picked.select("text", *METADATA, "good", held.alias("held"))))
-    rows = _with_words(measured, _telling_words(measured)).toArrow()
-    good = rows.column("good").to_numpy()
-    if not {0, 1} <= {*good.tolist()}:
+    joined = _measured(docs).join(sent_along(known), "doc_id", "left").select("doc_id", good, "words", "page")
+    measured = cut(joined.select("good", held.alias("held"), "words", "page"))
+    sizes = {(row["good"], row["held"]): row["count"] for row in measured.groupBy("good", "held").count().collect()}
+    taught = np.array([sizes.get((label, False), 0) for label in (0, 1)])
+    if not taught.all():
         return docs.withColumns({"score": F.lit(1.0), "kept": F.lit(True)})
-    pages = np.stack(rows.column("page").to_numpy())
-    views = co_train(list(rows.column("words").to_numpy()), pages, good, rows.column("held").to_numpy())
+    told = _telling_words(measured, taught)
+    rows = cut(_with_words(measured, told)).coalesce(1 + sum(sizes.values()) // ROWS_A_TASK)
+    words, page, judge = co_train(rows)
+    by_bin = np.zeros(WORD_BINS + 1)
+    by_bin[told], by_bin[-1] = words[: len(told)], words[-1]
+    views = Views(by_bin, page, judge)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
