@@ -9,6 +9,7 @@ places to look for partners.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -145,9 +146,13 @@ def _over_blocks(texts: DataFrame, make, schema: str) -> DataFrame:
 
 def _frequent(phrases: list[np.ndarray], texts: int) -> pa.RecordBatch:
     """Those of the distinct phrases of some texts that a common share of them has, with their number."""
-    phrase, count = np.unique(np.concatenate(phrases), return_counts=True)
-    often = count >= max(2, COMMON_SHARE * texts)
-    return pa.RecordBatch.from_arrays([pa.array(phrase[often].view(np.int64)), pa.array(count[often])], ["phrase", "count"])
+    least = math.ceil(max(2, COMMON_SHARE * texts))
+    phrase = np.concatenate(phrases)
+    phrase.sort()  # in place, as this is the most that a task holds
+    first = phrase[: max(0, len(phrase) - least + 1)]
+    often = np.unique(first[first == phrase[least - 1 :]])
+    count = np.searchsorted(phrase, often, "right") - np.searchsorted(phrase, often)
+    return pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(count)], ["phrase", "count"])
 
 
 def common_phrases(docs: DataFrame) -> np.ndarray:
