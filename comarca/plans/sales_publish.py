@@ -22,6 +22,7 @@ from comarca.session import new_run_folder
 from comarca.sources.tables import read_table
 
 TABLE = ["year", "kind"]
+KEPT = [*ATTRIBUTES, "source_file"]
 COLUMNS = [*KEY, *ATTRIBUTES, *MEASURES, "source_file"]
 TYPES = {"sale_date": "date", "quantity": "double", "net_value": "decimal(18,2)", "cost": "decimal(18,2)"}
 SCHEMA = ", ".join(f"{name} {TYPES.get(name, 'string')}" for name in COLUMNS)
@@ -52,22 +53,25 @@ def routed_groups(lines: DataFrame, files: DataFrame) -> DataFrame:
 def key_histories(groups: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Groups and stored rows (``load_order`` 0) with what each did to its key.
 
-    ``new`` tells that the key was absent, ``change`` by how much the net value moved.
+    ``new`` tells that the key was absent, ``change`` by how much the net value moved, ``last`` that nothing follows for
+    the key. All but a key's first row carry in ``first`` what the published row keeps of that one.
     """
     if stored is not None:
         groups = groups.unionByName(stored.select(*TABLE, *COLUMNS, F.lit(0).alias("load_order")))
-    before = F.lag("net_value").over(Window.partitionBy(*TABLE, *KEY).orderBy("load_order"))
-    return groups.withColumns({"new": before.isNull(), "change": F.col("net_value") - F.coalesce(before, F.lit(0))})
+    key = Window.partitionBy(*TABLE, *KEY).orderBy("load_order")
+    before, follows = F.lag("net_value").over(key), F.lag("load_order").over(key).isNotNull()
+    return groups.withColumns({
+        "new": before.isNull(),
+        "change": F.col("net_value") - F.coalesce(before, F.lit(0)),
+        "last": F.lead("load_order").over(key).isNull(),
+        "first": F.when(follows, F.struct(*(F.first(c).over(key).alias(c) for c in KEPT))),
+    })
 
 
 def published_rows(histories: DataFrame) -> DataFrame:
     """One row for each routed key: everything of its first group, with the measures of its last."""
-    attributes = [c for c in COLUMNS if c not in (*KEY, *MEASURES)]
-    merged = histories.where("kind is not null").groupBy(*TABLE, *KEY).agg(
-        F.min_by(F.struct(*attributes), "load_order").alias("first"),
-        F.max_by(F.struct(*MEASURES), "load_order").alias("last"),
-    )
-    return merged.select(*KEY, "first.*", "last.*", *TABLE)
+    merged = histories.where("kind is not null and last").withColumn("first", F.coalesce("first", F.struct(*KEPT)))
+    return merged.select(*KEY, "first.*", *MEASURES, *TABLE)
 
 
 def file_report(files: DataFrame, histories: DataFrame, before: dict) -> DataFrame:

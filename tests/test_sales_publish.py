@@ -4,6 +4,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from comarca.plans import sales_items, sales_load, sales_publish
 from comarca.plans.publish import read_published
@@ -102,3 +103,20 @@ def test_a_broken_off_move_is_put_right(spark, root, sf_tiny):
     assert done["inserted"] == keys - half.count() and done["pending"] == 0
     marked = sales_items.marked_processed(staged, half)
     assert marked.columns == [*staged.columns, "processed"] and marked.where("processed").count() >= half.count()
+
+
+def test_published_rows_keep_what_came_first_without_another_shuffle(spark, root):
+    columns = "year int, kind string, name string, customer string, net decimal(18,2), load_order int"
+    # Made-up groups: a customer name that is missing at first, one that changes, and a group of neither table.
+    made = [(2024, "invoices", "a", None, 1, 1), (2024, "invoices", "a", "late", 2, 3), (2024, "invoices", "b", "old", 5, 1),
+            (2024, "invoices", "b", "new", 7, 2), (2024, "returns", "a", "other", 9, 2), (2024, None, "a", "none", 3, 1)]
+    values = {c: F.lit(None).cast(sales_publish.TYPES.get(c, "string")) for c in sales_publish.COLUMNS}
+    values |= {c: F.lit("k") for c in sales_publish.KEY} | {"product_code": F.col("name"), "customer_name": F.col("customer"), "net_value": F.col("net")}
+    rows = [(*r[:4], Decimal(r[4]), r[5]) for r in made]
+    groups = spark.createDataFrame(rows, columns).select("year", "kind", "load_order", *(v.alias(c) for c, v in values.items()))
+    sales_publish.key_histories(groups, None).write.parquet(f"{root}/staging")
+    published = sales_publish.published_rows(spark.read.parquet(f"{root}/staging"))
+    got = {(r.kind, r.product_code, r.customer_name, int(r.net_value)) for r in published.collect()}
+    assert got == {("invoices", "a", None, 2), ("invoices", "b", "old", 7), ("returns", "a", "other", 9)}
+    assert published.count() == len(got)
+    assert "Exchange" not in published._jdf.queryExecution().executedPlan().toString()
