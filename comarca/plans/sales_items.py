sales_items_fact_load: compute the staged rows once

Symptom: moving sales into the items fact shuffled about ten times what it read.
Evidence: over 1,385,944 lines (0.05 GB), 518 MB were written to shuffles; the staging table was built from the raw lines twice, for the new items and for the marks, with 170 MB each time.
Fix: staged rows are first stored in staging as pending; the new items and the marks are made from these stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1426 -> 1057 s, shuffle 5.76 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.42 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6746 -> 4724 s, shuffle 34.79 -> 22.84 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 9.03 GB, longest task 44 -> 59 s, peak JVM execution memory of a task 537 -> 738 MB; with hot keys, at 1 GB of input CPU 1451 -> 1089 s, shuffle 5.85 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.44 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,9 +1,9 @@
 """Moving pending staging sales into the sales-items fact.
 
-The fact only grows: a key that it holds is never changed. Rows are added to
-the fact first and leave staging after that, so a run that breaks off in
-between is put right by the next one: it finds the keys in the fact, adds
-nothing, and clears them from staging.
+The fact only grows: a key that it holds is never changed. Rows are stored in
+staging, then added to the fact, and leave staging after that, so a run that
+breaks off in between is put right by the next one: it finds the keys in the
+fact, adds nothing, and clears them from staging.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def marked_processed(staged: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def move_to_fact(spark: SparkSession, staged: DataFrame, root: str) -> dict[str, int]:
-    """Add new keys to ``root``/fact, mark arrived rows in ``root``/staging, then take them out of it.
+    """Store ``staged`` as pending in ``root``/staging, add new keys to ``root``/fact, mark arrived rows, then take them out.
 
     Returns how many rows were ``read``, ``inserted``, ``discarded`` (their key was there or came twice) and are still
     ``pending``.
@@ -54,6 +54,8 @@ def move_to_fact(spark: SparkSession, staged: DataFrame, root: str) -> dict[str,
     path = f"{root}/fact"
     fact = read_if_there(spark, path)
     stored = 0 if fact is None else fact.count()
+    publish(staged.withColumn("processed", F.lit(False)), f"{root}/staging")
+    staged = read_published(spark, f"{root}/staging").drop("processed")
     new_items(staged, fact).write.mode("append").parquet(path)
     fact = spark.read.parquet(path)
     publish(marked_processed(staged, fact), f"{root}/staging")

@@ -120,3 +120,27 @@ def test_published_rows_keep_what_came_first_without_another_shuffle(spark, root
     assert got == {("invoices", "a", None, 2), ("invoices", "b", "old", 7), ("returns", "a", "other", 9)}
     assert published.count() == len(got)
     assert "Exchange" not in published._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staged_rows_are_computed_once(spark, root, sf_tiny):
+    passed = spark.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    staged = sales_load.sales_file_load(spark, sf_tiny)
+    done = sales_items.move_to_fact(spark, staged.mapInArrow(run, staged.schema), root)
+    assert passed.value == done["read"] == staged.count() > 0
+
+
+def test_staged_rows_without_a_key_stay_pending(spark, root, sf_tiny):
+    # Missing invoice numbers, made up for this test.
+    staged = sales_load.sales_file_load(spark, sf_tiny).withColumn("invoice_no", F.when(F.hash("invoice_no") % 3 != 0, F.col("invoice_no")))
+    unkeyed = staged.where("invoice_no is null").count()
+    assert 0 < unkeyed < staged.count()
+    for _ in range(2):
+        done = sales_items.move_to_fact(spark, staged, root)
+        assert done["read"] == staged.count() and done["pending"] == unkeyed
+    assert read_published(spark, f"{root}/staging").count() == unkeyed
