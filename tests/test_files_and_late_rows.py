@@ -95,3 +95,30 @@ def test_sales_files_are_folded_once(spark, sf_tiny, tmp_path, monkeypatch):
     ingest.handle(read_table(spark, sf_tiny, "invoice_lines"), 0)
     ingest.finish()
     assert passed.value == sum(keys) > 0
+
+
+def test_lines_that_arrive_are_read_once_for_their_files_and_once_to_be_stored(spark, sf_tiny, tmp_path):
+    passed = spark.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    lines = read_table(spark, sf_tiny, "invoice_lines")
+    SalesIngest(spark, str(tmp_path)).handle(lines.mapInArrow(run, lines.schema), 0)
+    assert passed.value == 2 * lines.count() > 0
+
+
+def test_a_buffer_without_lists_of_files_is_continued(spark, sf_tiny, tmp_path):
+    lines = read_table(spark, sf_tiny, "invoice_lines")
+    # Missing invoice numbers, made up for this test.
+    odd = lines.withColumn("invoice_no", F.when(F.col("line_id") % 7 > 0, F.col("invoice_no")))
+    early = F.col("line_id") % 2 == 0
+    odd.where(early).write.parquet(f"{tmp_path}/buffer/batch=0")
+    ingest = SalesIngest(spark, str(tmp_path))
+    for batch in (1, 1):
+        ingest.handle(odd.where(~early), batch)
+    ingest.finish()
+    want, got = sales_load.sales_staging(odd).select(*OUTPUT), ingest.table()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
